@@ -19,7 +19,7 @@ def prepare_measurements(
     key: str = "measurement_id",
     renames: Mapping[str, str] = T.DEFAULT_RENAMES,
     label_rules: tuple[tuple[str, str], ...] = DEFAULT_LABEL_RULES,
-    attributes: Mapping[str, Column] = T.DEFAULT_ATTRIBUTES,
+    attributes: Mapping[str, Column | tuple[object, str]] = T.DEFAULT_ATTRIBUTES,
     id_col: str = "exercise_id",
     legacy_year_filter: bool = False,
     row_fn: RowFunction | None = None,

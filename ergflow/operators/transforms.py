@@ -16,9 +16,10 @@ from ergflow.functions.calendar import date_as_written, year_of
 from ergflow.functions.labels import DEFAULT_LABEL_RULES, normalize_label
 
 DEFAULT_RENAMES: Mapping[str, str] = {"startTime": "start_time"}
-DEFAULT_ATTRIBUTES: Mapping[str, Column] = {
-    "attr0": F.lit(0).cast("long"),
-    "attr1": F.lit(True),
+# Constant attributes added to every prepared row: name -> (value, Spark type).
+DEFAULT_ATTRIBUTES: Mapping[str, tuple[object, str]] = {
+    "attr0": (0, "bigint"),
+    "attr1": (True, "boolean"),
 }
 
 
@@ -84,9 +85,19 @@ def add_row_id(df: DataFrame, column: str = "exercise_id", batch: int | None = N
     return df.withColumn(column, row_id)
 
 
-def add_attributes(df: DataFrame, attributes: Mapping[str, Column] = DEFAULT_ATTRIBUTES) -> DataFrame:
-    """Add constant attribute columns, overwriting fields of the same name."""
-    return df.withColumns(dict(attributes))
+def add_attributes(
+    df: DataFrame, attributes: Mapping[str, Column | tuple[object, str]] = DEFAULT_ATTRIBUTES
+) -> DataFrame:
+    """Add constant attribute columns, overwriting fields of the same name.
+
+    Each attribute is a column or a ``(value, type)`` pair made into a typed literal,
+    which Catalyst folds into the projection.
+    """
+    cols = {
+        name: spec if isinstance(spec, Column) else F.lit(spec[0]).cast(spec[1])
+        for name, spec in attributes.items()
+    }
+    return df.withColumns(cols)
 
 
 def drop_corrupt_records(df: DataFrame, column: str = "_corrupt_record") -> DataFrame:
