@@ -63,13 +63,15 @@ def since_year(df: DataFrame, min_year: int = 2019, year_col: str | Column = "ye
     return df.where(year >= F.lit(min_year))
 
 
-# Row ids of one write fit in 53 bits (up to 2^20 input partitions); the bits above
-# number the batch, so ids stay unique across up to 1024 batches of one dataset.
-_ROW_ID_BITS = 53
-MAX_ID_BATCHES = 1 << (63 - _ROW_ID_BITS)
+# Row ids: the low bits hold Spark's per-write id (partition index << 33 plus the row
+# offset); the high ``batch_bits`` number the write, so successive writes into one
+# dataset never collide. With the default 10 bits, up to 1024 batches of up to
+# 2^20 input partitions each.
+DEFAULT_BATCH_BITS = 10
 
 
-def add_row_id(df: DataFrame, column: str = "exercise_id", batch: int | None = None) -> DataFrame:
+def add_row_id(df: DataFrame, column: str = "exercise_id", batch: int | None = None,
+               batch_bits: int = DEFAULT_BATCH_BITS) -> DataFrame:
     """Add a unique, non-negative 64-bit row id.
 
     The value encodes the partition index and the row offset, so it is unique
@@ -79,9 +81,9 @@ def add_row_id(df: DataFrame, column: str = "exercise_id", batch: int | None = N
     """
     row_id = F.monotonically_increasing_id()
     if batch is not None:
-        if not 0 <= batch < MAX_ID_BATCHES:
-            raise ValueError(f"batch must be in [0, {MAX_ID_BATCHES})")
-        row_id = F.shiftleft(F.lit(batch).cast("long"), _ROW_ID_BITS) + row_id
+        if not 0 <= batch < (1 << batch_bits):
+            raise ValueError(f"batch must be in [0, {1 << batch_bits})")
+        row_id = F.shiftleft(F.lit(batch).cast("long"), 63 - batch_bits) + row_id
     return df.withColumn(column, row_id)
 
 

@@ -202,6 +202,19 @@ def utc_offset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+UTC_OFFSET_PROFILE_SQL = """WITH p AS (SELECT startTime,
+  coalesce(regexp_matches(startTime,
+    '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$')
+    AND TRY_CAST(replace(substr(startTime, 1, 19), 'T', ' ') AS TIMESTAMP) IS NOT NULL, FALSE) AS ok,
+  regexp_extract(startTime, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1) AS off FROM measurements),
+o AS (SELECT CASE WHEN NOT ok THEN 'unparsed' WHEN off = '' THEN 'none' ELSE off END AS "offset",
+  CASE WHEN ok AND off <> '' THEN CAST(timezone('UTC', TRY_CAST(startTime AS TIMESTAMPTZ)) AS DATE)
+    <> CAST(substr(startTime, 1, 10) AS DATE) END AS differs FROM p)
+SELECT "offset", count(*) AS rows,
+  CASE WHEN "offset" IN ('none', 'unparsed') THEN NULL ELSE count(*) FILTER (WHERE differs) END AS utc_date_differs
+FROM o GROUP BY 1"""
+
+
 def date_skew_report(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` dates by row count, with their share of all dated rows."""
     dated = dated_rows(read_measurements(spark, tables_dir).select("startTime"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ergflow.functions.calendar import utc_date, year_of
 from ergflow.functions.labels import positive, split_words, unicode_trim, valid_distance
 from ergflow.operators.sessions import bursts, clean_sessions, longest_streaks, with_start_instant
-from ergflow.plans.sql_common import CLEAN_SESSIONS_CTE, VALID_DISTANCE
+from ergflow.plans.sql_common import CLEAN_SESSIONS_CTE, UNICODE_SPACE_CHARS, VALID_DISTANCE, sql_trim
 from ergflow.sources.tables import read_measurements
 
 
@@ -189,6 +189,17 @@ def session_bursts(spark: SparkSession, tables_dir: str, gap_seconds: int = 7200
     return bursts(timed, gap_seconds)
 
 
+SESSION_BURSTS_SQL = f"""WITH {CLEAN_SESSIONS_CTE},
+t AS (SELECT athlete_id, TRY_CAST(startTime AS TIMESTAMPTZ) AS inst FROM clean
+      WHERE regexp_matches(startTime,
+        '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')),
+g AS (SELECT *, CASE WHEN lag(inst) OVER w IS NULL OR inst - lag(inst) OVER w > INTERVAL 2 HOUR THEN 1 ELSE 0 END AS s
+      FROM t WHERE inst IS NOT NULL WINDOW w AS (PARTITION BY athlete_id ORDER BY inst)),
+b AS (SELECT *, sum(s) OVER (PARTITION BY athlete_id ORDER BY inst ROWS UNBOUNDED PRECEDING) AS bid FROM g)
+SELECT athlete_id, min(inst) AS burst_start, max(inst) AS burst_end, count(*) AS sessions
+FROM b GROUP BY athlete_id, bid"""
+
+
 def monthly_label_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sessions per month with one count column per clean label.
 
@@ -325,6 +336,12 @@ def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+TAG_COUNTS_SQL = f"""WITH {CLEAN_SESSIONS_CTE},
+t AS (SELECT DISTINCT measurement_id, lower({sql_trim('tag')}) AS tag
+      FROM (SELECT measurement_id, unnest(tags) AS tag FROM clean))
+SELECT tag, count(*) AS sessions FROM t WHERE tag IS NOT NULL AND tag <> '' GROUP BY tag"""
+
+
 def device_model_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, athletes and machines per device model and year."""
     return (
@@ -398,6 +415,13 @@ def notes_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_session.groupBy("word").agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("sessions"))
 
 
+NOTES_WORD_COUNTS_SQL = f"""WITH {CLEAN_SESSIONS_CTE},
+w AS (SELECT measurement_id, unnest(regexp_split_to_array(lower(notes), '[{UNICODE_SPACE_CHARS}]+')) AS word
+      FROM clean WHERE notes IS NOT NULL)
+SELECT word, count(*) AS occurrences, count(DISTINCT measurement_id) AS sessions FROM w WHERE word <> ''
+GROUP BY word"""
+
+
 def ingest_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact nearest-rank percentiles of arrival lag in days, per year of the recorded date.
 

@@ -20,10 +20,14 @@ def cluster_by_keys(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, files_per
     ``files_per_partition > 1`` to spread each key over that many tasks (and files)
     with a deterministic salt, which bounds the largest task at the cost of more files.
     """
+    # An explicit task count: adaptive execution would otherwise merge the small
+    # shuffle partitions into a few tasks, each writing hundreds of directories.
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                df.sparkSession.sparkContext.defaultParallelism)
     if files_per_partition <= 1:
-        return df.repartition(*keys)
+        return df.repartition(tasks, *keys)
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-    return df.repartition(*keys, salt)
+    return df.repartition(tasks, *keys, salt)
 
 
 def write_partitioned(
