@@ -103,9 +103,10 @@ def bursts(sessions: DataFrame, gap_seconds: int = 7200, key: str = "athlete_id"
     df = df.join(chunk_last.select(key, "_chunk", "_prev_chunk_max"), [key, "_chunk"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk_max"))
     df = df.withColumn("_start", F.when(prev.isNull() | ((F.col("_us") - prev) > gap), F.col("_us")))
+    # A range frame: rows with equal instants (peers) all see a burst start among them.
     df = df.withColumn(
         "_start_in_chunk",
-        F.max("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.max("_start").over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
     )
 
     # The latest burst start seen in earlier chunks, for rows that continue a burst.
