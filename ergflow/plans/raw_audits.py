@@ -271,3 +271,19 @@ def bernoulli_sample_measurements(
 ) -> DataFrame:
     """Each row kept independently with probability ``fraction``; same seed, same sample."""
     return read_measurements(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def date_partition_file_plan(
+    spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000, min_year: int = 2019
+) -> DataFrame:
+    """Per output directory ``year=/date=`` of the job: rows it will receive and the
+    number of files (and writer tasks) needed to keep each file under
+    ``rows_per_file``, for choosing ``--files-per-date`` when dates are skewed."""
+    dated = dated_rows(read_measurements(spark, tables_dir).select("startTime"), min_year)
+    per_date = dated.groupBy(year_of("date").alias("year"), "date").agg(F.count(F.lit(1)).alias("rows"))
+    return per_date.withColumn("files_needed", F.ceil(F.col("rows") / F.lit(rows_per_file)).cast("long"))
+
+
+DATE_PARTITION_FILE_PLAN_SQL = f"""WITH d AS (SELECT {DATE_AS_WRITTEN} AS date FROM measurements)
+SELECT CAST(year(date) AS INTEGER) AS year, date, count(*) AS rows, CAST(ceil(count(*) / 1000000) AS BIGINT) AS files_needed
+FROM d WHERE year(date) >= 2019 GROUP BY date"""

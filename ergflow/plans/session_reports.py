@@ -457,3 +457,25 @@ SELECT year, max(n) AS sessions,
   min(lag) FILTER (WHERE k * 100 >= 99 * n) AS p99,
   max(lag) AS max_lag_days
 FROM r GROUP BY year"""
+
+
+def athlete_pace_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete and month: METER sessions with a usable pace, their mean and best
+    pace per 500 m, to follow fitness over time. Mean and minimum are mergeable, so
+    the hot athlete's months aggregate map-side like any other."""
+    pace = F.col("duration_s") * 500 / F.col("distance_m")
+    timed = _clean(spark, tables_dir).where(
+        (F.col("label") == "METER") & valid_distance().isNotNull() & (F.col("duration_s") > 0)
+    )
+    return timed.groupBy("athlete_id", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(pace).alias("avg_pace_500m_s"),
+        F.min(pace).alias("best_pace_500m_s"),
+    )
+
+
+ATHLETE_PACE_TREND_SQL = f"""WITH {CLEAN_SESSIONS_CTE}
+SELECT athlete_id, strftime(date, '%Y-%m') AS month, count(*) AS sessions,
+  avg(duration_s * 500 / distance_m) AS avg_pace_500m_s, min(duration_s * 500 / distance_m) AS best_pace_500m_s
+FROM clean WHERE label = 'METER' AND distance_m > 0 AND distance_m <= 100000 AND duration_s > 0
+GROUP BY 1, 2"""
