@@ -3,7 +3,7 @@
 Command line::
 
     spark-submit --py-files ergflow.zip -m ergflow.job <input_path> <output_path> \
-        [--schema landing] [--min-year 2019] [--keep-key] [--files-per-date N]
+        [--schema landing] [--min-year 2019] [--drop-key] [--files-per-date N] [--rebalance]
 
 The dataset is written to ``<output_path>/measurements_data``, partitioned by
 ``year`` then ``date``, replacing what is there (static overwrite). The process
@@ -39,10 +39,12 @@ def write_prepared(
     output_path: str,
     overwrite: str = "static",
     files_per_date: int = 1,
+    rebalance: bool = False,
 ) -> str:
     """Write prepared rows as ``measurements_data`` partitioned by year then date."""
     target = dataset_path(output_path)
-    write_partitioned(prepared, target, DEFAULT_KEYS, overwrite=overwrite, files_per_partition=files_per_date)
+    write_partitioned(prepared, target, DEFAULT_KEYS, overwrite=overwrite, files_per_partition=files_per_date,
+                      rebalance=rebalance)
     return target
 
 
@@ -68,6 +70,7 @@ def run(
     min_year: int = 2019,
     keep_key: bool = True,
     files_per_date: int = 1,
+    rebalance: bool = False,
 ) -> str:
     """Read the landing folder's ``*.json`` files, prepare them and overwrite the dataset.
 
@@ -78,7 +81,7 @@ def run(
     _refuse_overlap(input_path, target)
     raw = read_json_folder(spark, input_path, schema)
     prepared = prepare_measurements(raw, min_year=min_year, keep_key=keep_key)
-    return write_prepared(prepared, output_path, "static", files_per_date)
+    return write_prepared(prepared, output_path, "static", files_per_date, rebalance)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -89,7 +92,9 @@ def main(argv: list[str] | None = None) -> int:
                         help="infer types over all records, or use the declared landing schema")
     parser.add_argument("--min-year", type=int, default=2019)
     parser.add_argument("--drop-key", action="store_true", help="drop measurement_id from the output")
-    parser.add_argument("--files-per-date", type=int, default=1)
+    parser.add_argument("--files-per-date", type=int, default=1, help="salt every date over N files")
+    parser.add_argument("--rebalance", action="store_true",
+                        help="let adaptive execution split hot dates into several files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("ergflow-measurements").getOrCreate()
@@ -97,7 +102,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"Reading {args.input_path}")
         schema = landing_schema() if args.schema == "landing" else None
         target = run(spark, args.input_path, args.output_path, schema, args.min_year,
-                     keep_key=not args.drop_key, files_per_date=args.files_per_date)
+                     keep_key=not args.drop_key, files_per_date=args.files_per_date, rebalance=args.rebalance)
         print(f"Wrote {target}")
         return 0
     except Exception as exc:  # report and exit non-zero so the scheduler sees the failure

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ergflow.session import checkpoint_root
+
 
 def bipartite_components(
     edges: DataFrame, left: str, right: str, max_rounds: int = 100
@@ -26,6 +28,7 @@ def bipartite_components(
     Returns ``(left_labels, right_labels)`` with columns ``(left, label)`` and
     ``(right, label)``. Left nodes without edges are not included; callers add them.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.select(left, right).where(F.col(right).isNotNull()).distinct().checkpoint()
     labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
     for _ in range(max_rounds):

@@ -2,7 +2,7 @@
 
 Skew note: one athlete may hold a large share of all rows. Nothing here puts all
 rows of an athlete into one window: per-athlete windows only run over rows that
-are first aggregated to one per (athlete, day), which the calendar bounds.
+are first aggregated to one per (athlete, day or hour), which the calendar bounds.
 """
 
 from __future__ import annotations
@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ergflow.functions.calendar import date_as_written, start_instant, utc_date
+from ergflow.functions.calendar import date_as_written, start_instant
 from ergflow.functions.labels import normalize_label
 
-_MICROS_PER_DAY = 86_400_000_000
-
-
 def latest_version(df: DataFrame, key: str = "measurement_id", order: str = "ingest_ts") -> DataFrame:
     """For each ``key``, the row with the greatest ``order`` value.
 
@@ -55,10 +52,6 @@ def dated_rows(measurements: DataFrame, min_year: int | None = None) -> DataFram
     return df if min_year is None else df.where(F.year("date") >= min_year)
 
 
-def arrival_date(ts: str = "ingest_ts"):
-    return utc_date(ts)
-
-
 def longest_streaks(active: DataFrame, key: str = "athlete_id", day: str = "date") -> DataFrame:
     """Per ``key``: number of active days, longest run of consecutive days and its first day.
 
@@ -81,18 +74,21 @@ def longest_streaks(active: DataFrame, key: str = "athlete_id", day: str = "date
     )
 
 
-def bursts(sessions: DataFrame, gap_seconds: int = 7200, key: str = "athlete_id", ts: str = "instant") -> DataFrame:
+def bursts(
+    sessions: DataFrame, gap_seconds: int = 7200, key: str = "athlete_id", ts: str = "instant",
+    chunk_seconds: int = 3600,
+) -> DataFrame:
     """Group each key's instants into bursts: a new burst starts when the gap to the
     previous instant exceeds ``gap_seconds`` (equal instants join).
 
-    Rows are chunked by UTC day so that no task has to sort a whole key's history:
-    the first instant of a day chunk is compared with the last instant of the key's
-    previous chunk, found from one summary row per (key, day). Returns
-    ``key, burst_start, burst_end, sessions``.
+    Rows are chunked by time (hourly by default) so that no task has to sort a whole
+    key's history, even for a hot key on a hot day: the first instant of a chunk is
+    compared with the last instant of the key's previous non-empty chunk, found from
+    one summary row per (key, chunk). Returns ``key, burst_start, burst_end, sessions``.
     """
     gap = F.lit(gap_seconds * 1_000_000)
     df = sessions.select(key, ts).withColumn("_us", F.unix_micros(F.col(ts)))
-    df = df.withColumn("_chunk", F.floor(F.col("_us") / F.lit(_MICROS_PER_DAY)))
+    df = df.withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)))
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us")
     df = df.withColumn("_prev", F.lag("_us").over(in_chunk))
 

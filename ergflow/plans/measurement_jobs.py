@@ -142,10 +142,6 @@ SELECT date, exercise_type, count(*) AS rows FROM d
 WHERE date BETWEEN DATE '2020-03-01' AND DATE '2020-03-31' GROUP BY 1, 2"""
 
 
-class WriteInterrupted(RuntimeError):
-    """The write was stopped before its commit."""
-
-
 def _stop_mid_write(stop_from: dt.date):
     """A write-stage step that fails the tasks holding dates from ``stop_from`` on,
     after the other tasks have written their files. ``rand()`` keeps the check in

@@ -12,14 +12,23 @@ DEFAULT_KEYS: tuple[str, ...] = ("year", "date")
 DATASET_NAME = "measurements_data"
 
 
-def cluster_by_keys(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, files_per_partition: int = 1) -> DataFrame:
+def cluster_by_keys(
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, files_per_partition: int = 1, rebalance: bool = False
+) -> DataFrame:
     """Bring rows with equal partition keys into one task before a partitioned write.
 
     With ``files_per_partition = 1`` every output directory gets exactly one file:
-    one hash exchange on the keys. A hot key then lands in a single task; pass
-    ``files_per_partition > 1`` to spread each key over that many tasks (and files)
-    with a deterministic salt, which bounds the largest task at the cost of more files.
+    one hash exchange on the keys. A hot key then lands in a single task. Two ways
+    out, both trading the one-file rule for bounded tasks:
+
+    * ``rebalance=True``: a rebalance on the keys; adaptive execution splits skewed
+      keys into tasks of the advisory partition size and merges small ones, so only
+      hot dates get several files;
+    * ``files_per_partition > 1``: every key spread over that many tasks and files
+      with a deterministic salt.
     """
+    if rebalance:
+        return df.hint("rebalance", *keys)
     # An explicit task count: adaptive execution would otherwise merge the small
     # shuffle partitions into a few tasks, each writing hundreds of directories.
     tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
@@ -38,6 +47,7 @@ def write_partitioned(
     files_per_partition: int = 1,
     mode: str = "overwrite",
     before_write: Callable[[DataFrame], DataFrame] | None = None,
+    rebalance: bool = False,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``keys`` (directories ``k1=v1/k2=v2``).
 
@@ -50,7 +60,7 @@ def write_partitioned(
     """
     if overwrite not in ("static", "dynamic"):
         raise ValueError("overwrite must be 'static' or 'dynamic'")
-    clustered = cluster_by_keys(df, keys, files_per_partition)
+    clustered = cluster_by_keys(df, keys, files_per_partition, rebalance)
     if before_write is not None:
         clustered = before_write(clustered)
     (

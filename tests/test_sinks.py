@@ -70,3 +70,11 @@ def test_job_plan_has_one_exchange(spark, prepared):
 
     plan = cluster_by_keys(prepared)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_rebalance_layout_keeps_every_row(spark, prepared, workdir):
+    write_partitioned(prepared, workdir, rebalance=True)
+    back = spark.read.parquet(workdir)
+    cols = [c for c in prepared.columns if c != "exercise_id"]
+    assert back.count() == prepared.count()
+    assert back.select(*cols).exceptAll(prepared.select(*cols)).count() == 0
