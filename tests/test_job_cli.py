@@ -35,3 +35,16 @@ def test_cli_success_and_failure(spark, workdir):
     bad = _run(os.path.join(workdir, "no-such-folder"), os.path.join(workdir, "out2"))
     assert bad.returncode != 0
     assert "Job failed" in bad.stderr
+
+
+def test_cli_typed_parquet_input(spark, data_root, workdir):
+    src = os.path.join(data_root, "sf0.001", "measurements.parquet")
+    out = os.path.join(workdir, "typed")
+    res = _run(src, out, "--input-format", "parquet")
+    assert res.returncode == 0, res.stderr[-2000:]
+    back = spark.read.parquet(os.path.join(out, "measurements_data"))
+    assert "measurement_id" not in back.columns
+    from ergflow.operators.preparation import prepare_measurements
+    from ergflow.sources.tables import read_measurements
+
+    assert back.count() == prepare_measurements(read_measurements(spark, os.path.join(data_root, "sf0.001"))).count()
