@@ -20,7 +20,7 @@ from ergflow.operators.preparation import prepare_measurements
 from ergflow.operators.rowwise import add_attributes_row, map_rows, output_schema, pace_per_500m_row
 from ergflow.operators.sessions import latest_version
 from ergflow.plans.sql_common import DATE_AS_WRITTEN, LABEL
-from ergflow.session import scratch_path
+from ergflow.session import checkpoint_root, scratch_path
 from ergflow.sources.partitioned import partition_layout, read_partitioned
 from ergflow.sources.tables import read_measurements
 
@@ -183,6 +183,10 @@ def _utc_month(ts: str = "ingest_ts"):
     return F.date_format(day, "yyyy-MM")
 
 
+# Largest side table the library broadcasts on its own initiative.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
 def _month_end_exclusive(month: str) -> dt.datetime:
     y, mo = (int(x) for x in month.split("-"))
     y, mo = (y + 1, 1) if mo == 12 else (y, mo + 1)
@@ -216,23 +220,26 @@ def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, outpu
     restarted run resume after the last completed month. Row ids carry the month's
     batch number, so they stay unique across months.
     """
+    checkpoint_root(spark)
     target = dataset_path(output_path)
     markers = f"{output_path.rstrip('/')}/_progress"
     done = _completed(spark, markers)
-    months = _arrival_months(measurements)
+    # (arrival month, date) pairs: at most months x calendar dates rows, computed once.
+    touched = (
+        measurements.select(_utc_month().alias("_month"), date_as_written("startTime").alias("date"))
+        .where(F.year("date") >= 2019)
+        .distinct()
+        .checkpoint()
+    )
+    small = touched.count() <= MAX_BROADCAST_ROWS
+    months = sorted(r[0] for r in touched.select("_month").distinct().collect())
     for batch, month in enumerate(months):
         if month in done:
             continue
         arrived = measurements.where(F.col("ingest_ts") < F.lit(_month_end_exclusive(month)))
-        touched = (
-            arrived.where(_utc_month() == month)
-            .select(date_as_written("startTime").alias("date"))
-            .where(F.year("date") >= 2019)
-            .distinct()
-        )
-        # One row per calendar date at most: a few thousand rows, safe to broadcast.
+        dates = touched.where(F.col("_month") == month).select("date")
         prepared = prepare_measurements(arrived, keep_key=False, id_batch=batch)
-        prepared = prepared.join(F.broadcast(touched), ["date"], "left_semi")
+        prepared = prepared.join(F.broadcast(dates) if small else dates, ["date"], "left_semi")
         cols = [c for c in prepared.columns if c != "date"] + ["date"]
         write_prepared(prepared.select(*cols), output_path, overwrite="dynamic")
         _mark_done(spark, markers, month)
