@@ -292,7 +292,7 @@ def upsert_latest_measurements(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.schema(m.schema).parquet(upsert_by_arrival_month(spark, m, root))
 
 
-def row_map_reference_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+def row_map_attribute_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The project's row function over every row through the Arrow row map, key withheld."""
     m = read_measurements(spark, tables_dir)
     added = [StructField("attr0", LongType()), StructField("attr1", BooleanType())]

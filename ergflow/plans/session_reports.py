@@ -3,7 +3,7 @@
 Every function takes ``(spark, tables_dir)``, reads the ``measurements`` table and
 returns a lazy DataFrame. Aggregations are partial (map-side combined) and keyed
 by columns with bounded skew; windows run only over pre-aggregated rows.
-Each query's DuckDB reference SQL sits next to it.
+Each query's DuckDB expected-result SQL sits next to it.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL used to test the Spark queries.
+"""Shared pieces of the DuckDB expected-result SQL used to test the Spark queries.
 
-Each query module keeps its own reference SQL next to its code; these fragments
+Each query module keeps its own expected-result SQL next to its code; these fragments
 define the same building blocks the Spark side uses (date as written, latest
 version, clean sessions) once, in DuckDB's dialect.
 """

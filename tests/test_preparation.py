@@ -81,7 +81,7 @@ def test_plan_is_one_narrow_stage_without_python(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
 
 
-def test_reference_filter_counts(spark, sf001):
+def test_year_filter_counts(spark, sf001):
     m = read_measurements(spark, sf001)
     dated = m.select(F.when(F.col("startTime").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
                             F.try_to_date(F.substring("startTime", 1, 10), "yyyy-MM-dd")).alias("d"))
