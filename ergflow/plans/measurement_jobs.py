@@ -254,6 +254,23 @@ def incremental_date_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_back(spark, target, prepare_measurements(m, keep_key=False))
 
 
+def merge_latest(current: DataFrame, incoming: DataFrame, key: str, order: str = "ingest_ts") -> DataFrame:
+    """Merge ``incoming`` into ``current`` (one row per ``key`` each): a key's row is
+    replaced when the incoming row has a greater ``order`` value.
+
+    Only keys present in ``incoming`` can change, so the rest of ``current`` passes
+    through an anti-join; when the incoming keys are few enough (checked) they are
+    broadcast and the unchanged rows are never shuffled. The latest-row choice then
+    shuffles only the touched keys.
+    """
+    keys = incoming.select(key).checkpoint()
+    small = keys.count() <= MAX_BROADCAST_ROWS
+    probe = F.broadcast(keys) if small else keys
+    untouched = current.join(probe, key, "left_anti")
+    touched = current.join(probe, key, "left_semi").unionByName(incoming)
+    return untouched.unionByName(latest_version(touched, key, order))
+
+
 def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root: str, key: str = "measurement_id") -> str:
     """Merge arrival months, in order, into a curated table keyed by ``key``.
 
@@ -262,6 +279,7 @@ def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root:
     run continues from the last committed snapshot, so no month is applied twice.
     Returns the path of the final snapshot.
     """
+    checkpoint_root(spark)
     root = root.rstrip("/")
     markers = f"{root}/_commits"
     done = _completed(spark, markers)
@@ -274,7 +292,7 @@ def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root:
             continue
         incoming = latest_version(measurements.where(_utc_month() == month), key)
         if current is not None:
-            merged = latest_version(spark.read.schema(measurements.schema).parquet(current).unionByName(incoming), key)
+            merged = merge_latest(spark.read.schema(measurements.schema).parquet(current), incoming, key)
         else:
             merged = incoming
         merged.write.mode("overwrite").parquet(snapshot)

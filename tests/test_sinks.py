@@ -78,3 +78,12 @@ def test_rebalance_layout_keeps_every_row(spark, prepared, workdir):
     cols = [c for c in prepared.columns if c != "exercise_id"]
     assert back.count() == prepared.count()
     assert back.select(*cols).exceptAll(prepared.select(*cols)).count() == 0
+
+
+def test_merge_latest_replaces_only_newer_rows(spark):
+    from ergflow.plans.measurement_jobs import merge_latest
+
+    current = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (3, 10, "c")], "k long, t long, v string")
+    incoming = spark.createDataFrame([(1, 20, "new"), (2, 5, "older"), (4, 1, "d")], "k long, t long, v string")
+    got = {r.k: r.v for r in merge_latest(current, incoming, "k", "t").collect()}
+    assert got == {1: "new", 2: "b", 3: "c", 4: "d"}
