@@ -35,10 +35,40 @@ def output_schema(df: DataFrame, added: list[StructField], key: str | None = Non
     return StructType(fields + list(added))
 
 
+def infer_output_schema(
+    df: DataFrame, fn: RowFunction, key: str | None = "measurement_id", keep_key: bool = False, sample: int = 1000
+) -> StructType:
+    """Output schema of ``fn`` found by running it on at most ``sample`` rows.
+
+    Fields that keep an input name keep the input type; new fields take the type Spark
+    infers from their first non-NULL value (string when always NULL). Declaring the
+    schema avoids this extra job and the guess.
+    """
+    from pyspark.sql.types import StringType
+
+    rows = df.limit(sample).collect()
+    results = [fn({k: v for k, v in r.asDict(recursive=True).items() if k != key}) for r in rows]
+    known = {f.name: f for f in df.schema.fields}
+    names: list[str] = [f.name for f in df.schema.fields if f.name != key] if not results else []
+    for result in results:
+        names += [n for n in result if n not in names]
+    fields = []
+    for name in names:
+        if name in known:
+            fields.append(known[name])
+            continue
+        value = next((r[name] for r in results if r.get(name) is not None), None)
+        dtype = StringType() if value is None else df.sparkSession.createDataFrame([{name: value}]).schema[name].dataType
+        fields.append(StructField(name, dtype))
+    if keep_key and key is not None:
+        fields = [known[key]] + fields
+    return StructType(fields)
+
+
 def map_rows(
     df: DataFrame,
     fn: RowFunction,
-    schema: StructType | str,
+    schema: StructType | str | None = None,
     key: str | None = "measurement_id",
     keep_key: bool = False,
 ) -> DataFrame:
@@ -47,8 +77,12 @@ def map_rows(
     ``fn`` receives the row's fields except ``key`` and returns a mapping whose keys
     cover ``schema``'s fields (extra keys are ignored, missing ones are NULL). With
     ``keep_key`` the key is re-attached under its own name; it must then be part of
-    ``schema``. The function must be pure: Spark may re-run a task after a failure.
+    ``schema``. Without ``schema`` it is inferred from a sample of at most 1,000 rows
+    (see :func:`infer_output_schema`). The function must be pure: Spark may re-run a
+    task after a failure.
     """
+    if schema is None:
+        schema = infer_output_schema(df, fn, key, keep_key)
     if isinstance(schema, str):
         from pyspark.sql.types import _parse_datatype_string
 

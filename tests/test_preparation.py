@@ -109,3 +109,11 @@ def test_reader_file_selection_and_types(spark, workdir):
     ks = sorted(r.k for r in df.where("k is not null").collect())
     assert ks == [1, 2, 3, 4]
     assert df.where(F.col("_corrupt_record") == "{broken").count() == 1
+
+
+def test_row_ids_unique_under_any_partitioning(spark, sf001):
+    m = read_measurements(spark, sf001)
+    for n in (1, 3, 17, 64):
+        ids = prepare_measurements(m.repartition(n)).select("exercise_id")
+        assert ids.distinct().count() == ids.count()
+        assert ids.where("exercise_id < 0").count() == 0

@@ -61,3 +61,18 @@ def test_native_equals_row_function(spark, sf001):
     cols = mapped.columns
     assert mapped.select(*cols).exceptAll(native.select(*cols)).count() == 0
     assert native.select(*cols).exceptAll(mapped.select(*cols)).count() == 0
+
+
+def test_schema_inferred_from_a_sample(spark):
+    df = spark.createDataFrame(_rows(1001), SCHEMA)
+    declared = map_rows(df, add_attributes_row, output_schema(df, _added(), "measurement_id"))
+    inferred = map_rows(df, add_attributes_row)
+    assert inferred.schema == declared.schema
+    assert inferred.exceptAll(declared).count() == 0
+
+
+def test_pace_schema_inferred_with_key(spark):
+    df = spark.createDataFrame([(1, 2000.0, 400.0), (2, None, 10.0)],
+                               "measurement_id bigint, distance_m double, duration_s double")
+    out = map_rows(df, pace_per_500m_row, keep_key=True)
+    assert out.columns[0] == "measurement_id" and dict(out.dtypes)["pace_500m_s"] == "double"
