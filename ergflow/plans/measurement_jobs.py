@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
 
-from ergflow.functions.calendar import date_as_written
+from ergflow.functions.calendar import date_as_written, utc_date
 from ergflow.job import dataset_path, run_typed, write_prepared
 from ergflow.operators.preparation import prepare_measurements
 from ergflow.operators.rowwise import add_attributes_row, map_rows, output_schema, pace_per_500m_row
 from ergflow.operators.sessions import latest_version
 from ergflow.plans.sql_common import DATE_AS_WRITTEN, LABEL
 from ergflow.session import checkpoint_root, scratch_path
-from ergflow.sources.partitioned import partition_layout, read_partitioned
+from ergflow.sources.partitioned import partition_layout, read_partitioned, write_partitioned
 from ergflow.sources.tables import read_measurements
 
 
@@ -161,8 +162,6 @@ def rerun_after_interrupted_write(spark: SparkSession, tables_dir: str) -> DataF
     task output in a hidden staging folder until job commit, so nothing of it is
     visible. The rerun with the same arguments then leaves exactly one clean run.
     """
-    from ergflow.sources.partitioned import write_partitioned
-
     m = read_measurements(spark, tables_dir)
     out = scratch_path(spark, "rerun_after_interrupted_write")
     prepared = prepare_measurements(m, keep_key=False)
@@ -178,9 +177,7 @@ def rerun_after_interrupted_write(spark: SparkSession, tables_dir: str) -> DataF
 
 def _utc_month(ts: str = "ingest_ts"):
     """Calendar month of a timestamp in UTC, as ``yyyy-MM`` text."""
-    micros = F.unix_micros(F.col(ts))
-    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
-    return F.date_format(day, "yyyy-MM")
+    return F.date_format(utc_date(ts), "yyyy-MM")
 
 
 # Largest side table the library broadcasts on its own initiative.
@@ -199,8 +196,6 @@ def _arrival_months(m: DataFrame) -> list[str]:
 
 
 def _completed(spark: SparkSession, marker_dir: str) -> set[str]:
-    from pyspark.errors import AnalysisException
-
     try:
         return {r[0] for r in spark.read.schema("month string").json(marker_dir).collect()}
     except AnalysisException:
