@@ -82,37 +82,38 @@ def bursts(
     previous instant exceeds ``gap_seconds`` (equal instants join).
 
     Rows are chunked by time (hourly by default) so that no task has to sort a whole
-    key's history, even for a hot key on a hot day: the first instant of a chunk is
-    compared with the last instant of the key's previous non-empty chunk, found from
-    one summary row per (key, chunk). Returns ``key, burst_start, burst_end, sessions``.
+    key's history, even for a hot key on a hot day. Starts inside a chunk come from
+    the gap to the previous row; one summary row per (key, chunk) then decides whether
+    the chunk's first row starts a burst and carries the open burst's start across
+    chunks, in a window over the small summary. Returns
+    ``key, burst_start, burst_end, sessions``.
     """
     gap = F.lit(gap_seconds * 1_000_000)
     df = sessions.select(key, ts).withColumn("_us", F.unix_micros(F.col(ts)))
     df = df.withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)))
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us")
-    df = df.withColumn("_prev", F.lag("_us").over(in_chunk))
-
-    chunk_last = df.groupBy(key, "_chunk").agg(F.max("_us").alias("_chunk_max"))
-    across = Window.partitionBy(key).orderBy("_chunk")
-    chunk_last = chunk_last.withColumn("_prev_chunk_max", F.lag("_chunk_max").over(across))
-
-    df = df.join(chunk_last.select(key, "_chunk", "_prev_chunk_max"), [key, "_chunk"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk_max"))
-    df = df.withColumn("_start", F.when(prev.isNull() | ((F.col("_us") - prev) > gap), F.col("_us")))
-    # A range frame: rows with equal instants (peers) all see a burst start among them.
+    prev = F.lag("_us").over(in_chunk)
+    df = df.withColumn("_inner_start", F.when(prev.isNotNull() & ((F.col("_us") - prev) > gap), F.col("_us")))
+    # A range frame: rows with equal instants (peers) all see a start among them.
     df = df.withColumn(
-        "_start_in_chunk",
-        F.max("_start").over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_last_inner_start",
+        F.max("_inner_start").over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
     )
 
-    # The latest burst start seen in earlier chunks, for rows that continue a burst.
-    chunk_starts = df.groupBy(key, "_chunk").agg(F.max("_start").alias("_chunk_last_start"))
-    carried = chunk_starts.withColumn(
+    summary = df.groupBy(key, "_chunk").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_inner_start").alias("_inner")
+    )
+    across = Window.partitionBy(key).orderBy("_chunk")
+    prev_last = F.lag("_last").over(across)
+    summary = summary.withColumn(
+        "_opens", F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > gap), F.col("_first"))
+    )
+    summary = summary.withColumn("_chunk_start", F.coalesce("_inner", "_opens")).withColumn(
         "_carried",
-        F.last("_chunk_last_start", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(key, "_chunk", "_carried")
-    df = df.join(carried, [key, "_chunk"])
-    df = df.withColumn("_burst", F.coalesce("_start_in_chunk", "_carried"))
+        F.last("_chunk_start", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    df = df.join(summary.select(key, "_chunk", "_opens", "_carried"), [key, "_chunk"])
+    df = df.withColumn("_burst", F.coalesce("_last_inner_start", "_opens", "_carried"))
     out = df.groupBy(key, "_burst").agg(F.max("_us").alias("_end"), F.count(F.lit(1)).alias("sessions"))
     return out.select(
         key,
