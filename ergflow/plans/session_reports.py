@@ -479,3 +479,30 @@ SELECT athlete_id, strftime(date, '%Y-%m') AS month, count(*) AS sessions,
   avg(duration_s * 500 / distance_m) AS avg_pace_500m_s, min(duration_s * 500 / distance_m) AS best_pace_500m_s
 FROM clean WHERE label = 'METER' AND distance_m > 0 AND distance_m <= 100000 AND duration_s > 0
 GROUP BY 1, 2"""
+
+
+def shared_device_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shared machine (used by more than one athlete in clean sessions) and month:
+    sessions and distinct athletes, to size gym fleets.
+
+    Both sides of the join are aggregates (one row per machine and month, one per
+    machine), so a machine used by very many athletes is one row, not a hot key.
+    """
+    used = _clean(spark, tables_dir).where(F.col("device.id").isNotNull()).select(
+        F.col("device.id").alias("device_id"), "athlete_id", F.date_format("date", "yyyy-MM").alias("month")
+    )
+    monthly = used.groupBy("device_id", "month").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("athlete_id").alias("athletes")
+    )
+    shared = (
+        used.groupBy("device_id").agg(F.count_distinct("athlete_id").alias("_all"))
+        .where(F.col("_all") > 1).select("device_id")
+    )
+    return monthly.join(shared, "device_id", "left_semi")
+
+
+SHARED_DEVICE_MONTHLY_USAGE_SQL = f"""WITH {CLEAN_SESSIONS_CTE},
+u AS (SELECT device.id AS device_id, athlete_id, strftime(date, '%Y-%m') AS month FROM clean WHERE device.id IS NOT NULL),
+s AS (SELECT device_id FROM u GROUP BY device_id HAVING count(DISTINCT athlete_id) > 1)
+SELECT device_id, month, count(*) AS sessions, count(DISTINCT athlete_id) AS athletes
+FROM u WHERE device_id IN (SELECT device_id FROM s) GROUP BY 1, 2"""
