@@ -14,11 +14,15 @@ handles the edge side.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ergflow.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 
 def bipartite_components(
     edges: DataFrame, left: str, right: str, max_rounds: int = 100
@@ -31,7 +35,7 @@ def bipartite_components(
     checkpoint_root(edges.sparkSession)
     edges = edges.select(left, right).where(F.col(right).isNotNull()).distinct().checkpoint()
     labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         right_labels = (
             edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         )
@@ -46,6 +50,7 @@ def bipartite_components(
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.drop("_old")
         if changed == 0:
+            log.info("components converged after %d rounds", round_no)
             right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
             return labels, right_labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
