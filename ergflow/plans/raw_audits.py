@@ -83,7 +83,8 @@ FROM measurements GROUP BY measurement_id, ingest_ts HAVING count(*) >= 2"""
 def conflicting_measurement_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids delivered with differing content after collapsing exact copies."""
     m = read_measurements(spark, tables_dir)
-    versions = m.select("measurement_id", "ingest_ts").distinct()
+    # One shuffle by id serves both the copy collapse and the per-id count.
+    versions = m.select("measurement_id", "ingest_ts").repartition("measurement_id").distinct()
     return (
         versions.groupBy("measurement_id")
         .agg(
@@ -113,8 +114,11 @@ WHERE rn = 1"""
 def measurement_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct version of each id with its validity interval by arrival time."""
     m = read_measurements(spark, tables_dir)
-    versions = m.select("measurement_id", "ingest_ts", "exercise_type", "distance_m", "duration_s").dropDuplicates(
-        ["measurement_id", "ingest_ts"]
+    # One shuffle by id serves both the copy collapse and the per-id window.
+    versions = (
+        m.select("measurement_id", "ingest_ts", "exercise_type", "distance_m", "duration_s")
+        .repartition("measurement_id")
+        .dropDuplicates(["measurement_id", "ingest_ts"])
     )
     w = Window.partitionBy("measurement_id").orderBy("ingest_ts")
     nxt = F.lead("ingest_ts").over(w)
