@@ -506,3 +506,37 @@ u AS (SELECT device.id AS device_id, athlete_id, strftime(date, '%Y-%m') AS mont
 s AS (SELECT device_id FROM u GROUP BY device_id HAVING count(DISTINCT athlete_id) > 1)
 SELECT device_id, month, count(*) AS sessions, count(DISTINCT athlete_id) AS athletes
 FROM u WHERE device_id IN (SELECT device_id FROM s) GROUP BY 1, 2"""
+
+
+def device_fault_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine and month of clean sessions: sessions with an impossible distance
+    (zero, negative or beyond 100 km, sentinels included), a zero duration or an empty
+    heart-rate list, and the share of sessions with any of them, to find faulty machines."""
+    d, t, hr = F.col("distance_m"), F.col("duration_s"), F.col("heart_rate")
+    bad_distance = d.isNotNull() & ((d <= 0) | (d > 100_000))
+    zero_duration = t == 0
+    empty_hr = hr.isNotNull() & (F.size(hr) == 0)
+    faulty = F.coalesce(bad_distance | zero_duration | empty_hr, F.lit(False))
+    sessions = _clean(spark, tables_dir).where(F.col("device.id").isNotNull())
+    return (
+        sessions.groupBy(F.col("device.id").alias("device_id"), F.date_format("date", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(bad_distance).alias("bad_distance"),
+            F.count_if(zero_duration).alias("zero_duration"),
+            F.count_if(empty_hr).alias("empty_heart_rate"),
+            F.avg(faulty.cast("double")).alias("fault_share"),
+        )
+    )
+
+
+DEVICE_FAULT_REPORT_SQL = f"""WITH {CLEAN_SESSIONS_CTE},
+f AS (SELECT device.id AS device_id, strftime(date, '%Y-%m') AS month,
+        coalesce(distance_m IS NOT NULL AND (distance_m <= 0 OR distance_m > 100000), FALSE) AS bd,
+        coalesce(duration_s = 0, FALSE) AS zd,
+        coalesce(heart_rate IS NOT NULL AND len(heart_rate) = 0, FALSE) AS eh
+      FROM clean WHERE device.id IS NOT NULL)
+SELECT device_id, month, count(*) AS sessions, count(*) FILTER (WHERE bd) AS bad_distance,
+  count(*) FILTER (WHERE zd) AS zero_duration, count(*) FILTER (WHERE eh) AS empty_heart_rate,
+  avg(CASE WHEN bd OR zd OR eh THEN 1.0 ELSE 0.0 END) AS fault_share
+FROM f GROUP BY 1, 2"""
