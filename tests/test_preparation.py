@@ -117,3 +117,13 @@ def test_row_ids_unique_under_any_partitioning(spark, sf001):
         ids = prepare_measurements(m.repartition(n)).select("exercise_id")
         assert ids.distinct().count() == ids.count()
         assert ids.where("exercise_id < 0").count() == 0
+
+
+def test_reader_without_matching_files_fails(spark, workdir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    with open(os.path.join(workdir, "only.txt"), "w") as fh:
+        fh.write('{"k": 1}\n')
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_json_folder(spark, workdir)
