@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ergflow.operators.preparation import prepare_measurements
@@ -120,9 +122,6 @@ def test_row_ids_unique_under_any_partitioning(spark, sf001):
 
 
 def test_reader_without_matching_files_fails(spark, workdir):
-    import pytest
-    from pyspark.errors import AnalysisException
-
     with open(os.path.join(workdir, "only.txt"), "w") as fh:
         fh.write('{"k": 1}\n')
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
