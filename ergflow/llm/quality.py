@@ -27,6 +27,7 @@ from ergflow.sources.tables import read_table
 
 FEATURES = 1 << 18
 SAMPLE_DOCUMENTS = 6_000
+WORD_WEIGHT = 0.5
 ABSTAIN, GOOD, BAD = "0", "1", "2"
 SYMBOLS = b"#$%&*|<>{}[]\\^~=_@"
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
@@ -41,8 +42,8 @@ LABELLERS = {
     "repeated_words": ("repeated", 0.2, None),
     "little_variety": ("sameness", 0.6, 0.3),
     "repeated_lines": ("lines", 0.5, None),
-    "flagged_words": ("flagged_even", 0.0, None),
-    "more_flagged_words": ("flagged_odd", 0.0, None),
+    "flagged_words": ("flagged", 1, None),
+    "different_flagged_words": ("flagged_kinds", 1, None),
 }
 
 
@@ -55,7 +56,6 @@ def measures(text: bytes, flagged: frozenset[bytes]) -> tuple[dict[str, float],
         return len(text) - len(text.translate(None, characters))
 
     upper, lines, hits = count(UPPER), text.split(b"\n"), distinct & flagged
-    odd = sum(zlib.crc32(word) & 1 for word in hits)
     return {
         "symbols": count(SYMBOLS) / n,
         "doubled": sum(text.count(mark) for mark in (b"!!", b"##", b"$$", b"%%", b"&&", b"**", b"||")) / n,
@@ -64,8 +64,8 @@ def measures(text: bytes, flagged: frozenset[bytes]) -> tuple[dict[str, float],
         "repeated": sum(map(eq, words, words[1:])) / n,
         "sameness": max(0.0, 1 - len(distinct) / (4 * n**0.5)) if n >= 20 else 0.0,
         "lines": 1 - len(set(lines)) / len(lines) if len(lines) > 3 else 0.0,
-        "flagged_odd": float(odd),
-        "flagged_even": float(len(hits) - odd),
+        "flagged": sum(word.strip(EDGES) in hits for word in words) if hits else 0,
+        "flagged_kinds": len(hits),
     }, distinct
 
 
@@ -75,10 +75,16 @@ def votes(found: dict[str, float]) -> str:
     )
 
 
-def features(found: dict[str, float], words: set[bytes]) -> list[int]:
-    """Hashed features: each measure in steps of a factor of two, and each distinct word."""
-    steps = {f"\0{name} {max(-7, int(np.log2(value))) if value else 'none'}".encode() for name, value in found.items()}
-    return sorted({zlib.crc32(x) % FEATURES for x in steps | words})
+def features(found: dict[str, float], words: set[bytes]) -> np.ndarray:
+    """Hashed features: first each measure in steps of a factor of two, then each distinct word."""
+    steps = [f"\0{name} {max(-7, int(np.log2(value))) if value else 'none'}".encode() for name, value in found.items()]
+    return np.array([zlib.crc32(x) % FEATURES for x in [*steps, *words]])
+
+
+def feature_weights(n: int) -> np.ndarray:
+    """Measures count fully; the words share a weight, so that long texts are not judged by their length."""
+    steps = len(LABELLERS)
+    return np.r_[np.ones(steps), np.full(n - steps, WORD_WEIGHT / max(n - steps, 1) ** 0.5)]
 
 
 def _sampled(docs: DataFrame, n: int, limit: int) -> DataFrame:
@@ -88,7 +94,8 @@ def _sampled(docs: DataFrame, n: int, limit: int) -> DataFrame:
 def flagged_words(docs: DataFrame, labels: DataFrame, limit: int = 20_000) -> frozenset[bytes]:
     """Words that abusive texts share and others do not, from about ``limit`` texts of ``labels(doc_id, toxic)``."""
     known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("_toxic")).dropDuplicates(["doc_id"])
-    sample = _sampled(docs, known.count(), limit).join(_sampled(known, known.count(), limit), "doc_id").select("text", "_toxic")
+    n, abusive = known.agg(F.count(F.lit(1)), F.sum("_toxic")).first()
+    sample = _sampled(docs, n, limit).join(_sampled(known, n, limit), "doc_id").select("text", "_toxic")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,8 +103,9 @@ def flagged_words(docs: DataFrame, labels: DataFrame, limit: int = 20_000) -> fr
                 words = sorted({word.strip(EDGES) for word in (text or b"").lower().split()} - {b""})
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([toxic] * len(words), pa.int64())], ["word", "toxic"])
 
+    least = max(4, 0.01 * (abusive or 0) * min(1, limit / max(n, 1)))
     counted = sample.mapInArrow(run, "word binary, toxic bigint").groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
-    return frozenset(bytes(r["word"]) for r in counted.where("bad >= 4 and bad >= 0.8 * n").select("word").collect())
+    return frozenset(bytes(r["word"]) for r in counted.where((F.col("bad") >= least) & (F.col("bad") >= 0.8 * F.col("n"))).select("word").collect())
 
 
 def labeller_model(patterns: dict[str, int], rounds: int = 200) -> tuple[dict[str, float], np.ndarray]:
@@ -128,10 +136,11 @@ def train_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 100,
     sizes = np.array([len(r) + 1 for r in rows])
     index = np.concatenate([np.r_[r, FEATURES] for r in rows]).astype(np.int64)
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    values = np.concatenate([np.r_[feature_weights(len(r)), 1.0] for r in rows])
     for _ in range(rounds):
-        scores = np.add.reduceat(weights[index], starts)
+        scores = np.add.reduceat(weights[index] * values, starts)
         error = (1 / (1 + np.exp(-np.clip(scores, -50, 50))) - targets) / len(rows)
-        step = np.bincount(index, np.repeat(error, sizes), FEATURES + 1) + decay * weights
+        step = np.bincount(index, np.repeat(error, sizes) * values, FEATURES + 1) + decay * weights
         squares += step**2
         weights -= rate * step / np.sqrt(squares)
     return weights
@@ -169,7 +178,8 @@ def rate_quality(docs: DataFrame, flagged: frozenset[bytes] = frozenset(), keep:
         found, words = measures(text or b"", flagged)
         if not text or not text.strip():
             return votes(found), 1.0
-        total = shipped.value[features(found, words)].sum() + shipped.value[FEATURES]
+        index = features(found, words)
+        total = shipped.value[index] @ feature_weights(len(index)) + shipped.value[FEATURES]
         return votes(found), float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
