@@ -19,7 +19,8 @@ import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,18 @@ PIECES_DDL = (
     "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, nth bigint"
 )
 REMEMBERED_WORDS = 1_000_000
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+class _Remembered(dict):
+    """Results of ``work`` by argument, each worked out when first asked for."""
+
+    def __init__(self, work: Callable[[bytes], bytes]) -> None:
+        self.work = work
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = self[word] = self.work(word)
+        return found
 
 
 class WordTokenizer:
@@ -49,39 +62,36 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.known = _Remembered(self._word)
         # The byte alphabet of byte-level BPE: printable bytes stand for themselves, the rest follow from 256 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = (256 + n for n in range(256))
         self.alphabet = {b: b if b in printable else next(others) for b in range(256)}
 
-    def _new_word(self, word: bytes) -> bytes | None:
-        text = word.decode("utf-8", "replace")
+    def _encode(self, text: bytes) -> bytes:
+        encoded = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
+        return np.array(encoded.ids, "<u4").tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        """Ids of a new word. Letters and the marks after them are split anyway, so each part is looked up."""
+        core = word.rstrip(MARKS)
+        text = core.decode("utf-8", "replace")
         if not text.isalpha() or not (text.isascii() or max(text) < "ɐ" and "İ" not in text):
-            return None
+            return self._encode(word)
+        if len(core) < len(word):
+            return self.known[core] + self.known[word[len(core) :]]
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).lower().encode().decode("latin-1").translate(self.alphabet)
-        return np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()
+        ids = [token.id for token in self.model.tokenize(text)]
+        return pack_ids("<%dI" % len(ids), *ids)
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if b"<|" in text:  # may hold a special token, which is case-sensitive
-            whole = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
-            return np.array(whole.ids, "<u4").tobytes()
-        words = text.lower().split()
+            return self._encode(text)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        hard = []
-        for word in [w for w in {*words} if w not in self.known]:
-            if (found := self._new_word(word)) is None:
-                hard.append(word)
-            else:
-                self.known[word] = found
-        if hard:
-            texts = [w.decode("utf-8", "replace") for w in hard]
-            for word, encoded in zip(hard, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, text.lower().split()))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
