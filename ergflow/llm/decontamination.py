@@ -83,7 +83,7 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     out: list[list[int]] = []
-    for start, end in sorted(spans):
+    for start, end in sorted(map(tuple, spans)):
         if out and start <= out[-1][1]:
             out[-1][1] = max(out[-1][1], end)
         else:

@@ -114,7 +114,7 @@ def labeller_model(patterns: dict[str, int], rounds: int = 200) -> tuple[dict[st
     ``rates[y, v, j]`` is how often labeller j gives vote v (0 abstains, 1 good, 2 bad) on fit
     (y = 0) and unfit (y = 1) texts. The start takes any "bad" vote as a sign of an unfit text.
     """
-    table = np.array([[int(c) for c in p] for p in patterns]).reshape(len(patterns), -1)
+    table = np.array([[int(c) for c in p] for p in patterns]).reshape(len(patterns), len(LABELLERS) if not patterns else -1)
     weight = np.array(list(patterns.values()), float)
     given = np.stack([table == v for v in range(3)]).astype(float)  # vote, pattern, labeller
     unfit, rates = np.where(given[2].any(axis=1), 0.9, 0.1), np.zeros((2, 3, table.shape[1]))

@@ -86,7 +86,7 @@ def read_records(files: DataFrame, batch_bytes: int = 8 << 20) -> DataFrame:
     return files.select("path").mapInArrow(run, RECORD_DDL)
 
 
-def write_records(records: DataFrame, folder: str) -> DataFrame:
+def write_records(records: DataFrame, folder: str, level: int = 6) -> DataFrame:
     """Write ``(headers, block)`` as one gzipped archive per task into ``folder``; returns ``(path, records)``.
 
     The folder is an address that all executors reach. A retried task replaces its own file.
@@ -101,7 +101,7 @@ def write_records(records: DataFrame, folder: str) -> DataFrame:
         with system.open_output_stream(draft, compression=None) as out:
             for batch in batches:
                 for headers, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    out.write(gzip.compress(record_bytes(dict(headers or ()), block or b""), 5))
+                    out.write(gzip.compress(record_bytes(dict(headers or ()), block or b""), level))
                     n += 1
         system.move(draft, f"{root}/{name}")
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([n], pa.int64())], ["path", "records"])
