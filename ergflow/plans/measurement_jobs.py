@@ -165,8 +165,12 @@ def rerun_after_interrupted_write(spark: SparkSession, tables_dir: str) -> DataF
     m = read_measurements(spark, tables_dir)
     out = scratch_path(spark, "rerun_after_interrupted_write")
     prepared = prepare_measurements(m, keep_key=False)
+    middle = prepared.agg(F.percentile_approx(F.unix_date("date"), 0.5)).first()[0]
+    if middle is None:  # no rows: nothing to interrupt
+        return _read_back(spark, run_typed(spark, m, out), prepared)
+    stop_from = dt.date(1970, 1, 1) + dt.timedelta(days=middle)
     try:
-        write_partitioned(prepared, dataset_path(out), before_write=_stop_mid_write(dt.date(2020, 7, 1)))
+        write_partitioned(prepared, dataset_path(out), before_write=_stop_mid_write(stop_from))
         raise RuntimeError("the interrupted attempt was expected to fail")
     except Exception as exc:  # the stopped attempt must fail; anything else is re-raised
         if "write stopped" not in str(exc):
@@ -180,16 +184,18 @@ def _utc_month(ts: str = "ingest_ts"):
     return F.date_format(utc_date(ts), "yyyy-MM")
 
 
-# Largest side table the library broadcasts on its own initiative.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 def _month_end_exclusive(month: str) -> dt.datetime:
     y, mo = (int(x) for x in month.split("-"))
     y, mo = (y + 1, 1) if mo == 12 else (y, mo + 1)
     return dt.datetime(y, mo, 1, tzinfo=dt.timezone.utc)
 
 
+def _arrived_in(month: str):
+    """Rows of an arrival month, as a range that Parquet statistics can use to skip row groups."""
+    start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
+    return (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(_month_end_exclusive(month)))
+
+
 def _arrival_months(m: DataFrame) -> list[str]:
     """Distinct arrival months in order; the calendar bounds their number."""
     return sorted(r[0] for r in m.select(_utc_month().alias("m")).distinct().collect())
@@ -226,7 +232,6 @@ def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, outpu
         .distinct()
         .checkpoint()
     )
-    small = touched.count() <= MAX_BROADCAST_ROWS
     months = sorted(r[0] for r in touched.select("_month").distinct().collect())
     for batch, month in enumerate(months):
         if month in done:
@@ -234,7 +239,7 @@ def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, outpu
         arrived = measurements.where(F.col("ingest_ts") < F.lit(_month_end_exclusive(month)))
         dates = touched.where(F.col("_month") == month).select("date")
         prepared = prepare_measurements(arrived, keep_key=False, id_batch=batch)
-        prepared = prepared.join(F.broadcast(dates) if small else dates, ["date"], "left_semi")
+        prepared = prepared.join(dates, ["date"], "left_semi")
         cols = [c for c in prepared.columns if c != "date"] + ["date"]
         write_prepared(prepared.select(*cols), output_path, overwrite="dynamic")
         _mark_done(spark, markers, month)
@@ -254,13 +259,9 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: str, order: str =
     replaced when the incoming row has a greater ``order`` value.
 
     Only keys present in ``incoming`` can change, so the rest of ``current`` passes
-    through an anti-join; when the incoming keys are few enough (checked) they are
-    broadcast and the unchanged rows are never shuffled. The latest-row choice then
-    shuffles only the touched keys.
+    through an anti-join, and the latest-row choice shuffles only the touched keys.
     """
-    keys = incoming.select(key).checkpoint()
-    small = keys.count() <= MAX_BROADCAST_ROWS
-    probe = F.broadcast(keys) if small else keys
+    probe = incoming.select(key)
     untouched = current.join(probe, key, "left_anti")
     touched = current.join(probe, key, "left_semi").unionByName(incoming)
     return untouched.unionByName(latest_version(touched, key, order))
@@ -285,7 +286,7 @@ def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root:
         if month in done:
             current = snapshot
             continue
-        incoming = latest_version(measurements.where(_utc_month() == month), key)
+        incoming = latest_version(measurements.where(_arrived_in(month)), key)
         if current is not None:
             merged = merge_latest(spark.read.schema(measurements.schema).parquet(current), incoming, key)
         else:

@@ -291,3 +291,37 @@ def date_partition_file_plan(
 DATE_PARTITION_FILE_PLAN_SQL = f"""WITH d AS (SELECT {DATE_AS_WRITTEN} AS date FROM measurements)
 SELECT CAST(year(date) AS INTEGER) AS year, date, count(*) AS rows, CAST(ceil(count(*) / 1000000) AS BIGINT) AS files_needed
 FROM d WHERE year(date) >= 2019 GROUP BY date"""
+
+
+def correction_impact_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recorded date, the sessions that a later delivery corrected or moved to another date.
+
+    These are the output partitions that a rerun rewrites. First and latest delivery of an id
+    come from one aggregation.
+    """
+    m = read_measurements(spark, tables_dir)
+    content = F.struct(*[c for c in m.columns if c not in ("measurement_id", "ingest_ts", "source_file")])
+    versions = m.groupBy("measurement_id").agg(
+        F.min_by(content, "ingest_ts").alias("first"), F.max_by(content, "ingest_ts").alias("latest")
+    ).where(~F.col("first").eqNullSafe(F.col("latest")))
+    dates = versions.select(
+        date_as_written("latest.startTime").alias("now"), date_as_written("first.startTime").alias("before")
+    )
+    moved = ~F.col("now").eqNullSafe(F.col("before"))
+    touched = dates.select(F.explode(F.array(
+        F.struct(F.col("now").alias("date"), F.lit(1).alias("here"), F.lit(0).alias("away")),
+        F.struct(F.col("before").alias("date"), F.lit(0).alias("here"), moved.cast("int").alias("away")),
+    )).alias("t")).select("t.*").where((F.year("date") >= 2019) & (F.col("here") + F.col("away") > 0))
+    return touched.groupBy("date").agg(F.sum("here").alias("corrected_sessions"), F.sum("away").alias("moved_away"))
+
+
+CORRECTION_IMPACT_BY_DATE_SQL = f"""WITH d AS (
+  SELECT * EXCLUDE (source_file), {DATE_AS_WRITTEN} AS date FROM measurements),
+v AS (SELECT measurement_id, arg_min(d, ingest_ts) AS a, arg_max(d, ingest_ts) AS b FROM d GROUP BY 1),
+c AS (SELECT a.date AS was, b.date AS now FROM v WHERE (a.startTime, a.exercise_type, a.year, a.athlete_id, a.device,
+  a.distance_m, a.duration_s, a.heart_rate, a.tags, a.notes) IS DISTINCT FROM (b.startTime, b.exercise_type, b.year,
+  b.athlete_id, b.device, b.distance_m, b.duration_s, b.heart_rate, b.tags, b.notes)),
+t AS (SELECT now AS date, 1 AS here, 0 AS away FROM c UNION ALL
+  SELECT was, 0, 1 FROM c WHERE was IS DISTINCT FROM now)
+SELECT date, CAST(sum(here) AS BIGINT) AS corrected_sessions, CAST(sum(away) AS BIGINT) AS moved_away
+FROM t WHERE year(date) >= 2019 GROUP BY date"""

@@ -361,6 +361,29 @@ SELECT device.model AS model, CAST(year(date) AS INTEGER) AS year, count(*) AS s
 FROM clean GROUP BY 1, 2"""
 
 
+USABLE_LABELS = ("METER_ENDURANCE", "METER", "TIME", "TIME_ENDURANCE", "INTERVAL")
+
+
+def label_quality_by_firmware(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of clean sessions per firmware version whose exercise label is unusable:
+    missing, unknown or any spelling other than the five labels."""
+    usable = F.coalesce(F.col("exercise_type").isin(*USABLE_LABELS), F.lit(False))
+    return (
+        _clean(spark, tables_dir)
+        .where(F.col("device.firmware").isNotNull())
+        .groupBy(F.col("device.firmware").alias("firmware"))
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(~usable).alias("unusable_sessions"))
+        .withColumn("unusable_share", F.col("unusable_sessions") / F.col("sessions"))
+    )
+
+
+LABEL_QUALITY_BY_FIRMWARE_SQL = f"""WITH {CLEAN_SESSIONS_CTE}
+SELECT device.firmware AS firmware, count(*) AS sessions,
+       count(*) FILTER (WHERE exercise_type IS NULL OR exercise_type NOT IN {USABLE_LABELS}) AS unusable_sessions,
+       count(*) FILTER (WHERE exercise_type IS NULL OR exercise_type NOT IN {USABLE_LABELS}) / count(*) AS unusable_share
+FROM clean WHERE device.firmware IS NOT NULL GROUP BY 1"""
+
+
 def firmware_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last day in use, sessions and machines per firmware version."""
     return (

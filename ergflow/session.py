@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    # One form of address, scheme://..., that Spark and other readers all take.
+    root = re.sub(r"^(\w+):/+(?=[^/])", r"\1:///", root) if re.match(r"\w+:/(?!/[^/])", root) else root
+    return (f"file://{root}" if root.startswith("/") else root).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -18,21 +18,29 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ergflow.operators.transforms import add_row_id
 from ergflow.sources.partitioned import cluster_by_keys
 
 BATCH_COLUMN = "stream_batch"
-# Row ids in streams: batch number in the high 24 bits, so at most 2^6 partitions
-# per micro-batch before the id is assigned (see add_row_id).
-STREAM_BATCH_BITS = 24
-_MAX_ID_PARTITIONS = 1 << (63 - STREAM_BATCH_BITS - 33)
+# Row ids in streams: 22 bits of batch number, 14 of partition, 27 of row within the partition.
+BATCH_BITS, PARTITION_BITS, ROW_BITS = 22, 14, 27
 
 
 def with_stream_row_id(df: DataFrame, batch_id: int, column: str = "exercise_id") -> DataFrame:
-    """A row id unique across all micro-batches of one stream."""
-    if df.rdd.getNumPartitions() > _MAX_ID_PARTITIONS:
-        df = df.coalesce(_MAX_ID_PARTITIONS)
-    return add_row_id(df, column, batch=batch_id, batch_bits=STREAM_BATCH_BITS)
+    """A row id unique across all micro-batches of one stream.
+
+    Fails, rather than repeat an id, beyond 4 million batches, 16 thousand partitions in a
+    batch or 134 million rows in a partition.
+    """
+    if batch_id >= 1 << BATCH_BITS:
+        raise ValueError(f"row ids are used up after {1 << BATCH_BITS} batches")
+    partition, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (partition < 1 << PARTITION_BITS) & (row < 1 << ROW_BITS)
+    packed = F.lit(batch_id << PARTITION_BITS + ROW_BITS) + F.shiftleft(partition, ROW_BITS) + row
+    return (
+        df.withColumn("_place", F.monotonically_increasing_id())
+        .withColumn(column, F.when(fits, packed).otherwise(F.raise_error(F.lit("too many rows or partitions for row ids"))))
+        .drop("_place")
+    )
 
 
 def partitioned_appender(

@@ -2,7 +2,7 @@
 
 import os
 
-from ergflow.operators.graph import component_summary
+from ergflow.operators.graph import component_summary, connected_components
 from ergflow.plans import models
 
 
@@ -68,3 +68,15 @@ def test_kmeans_covers_every_active_athlete(spark, sf001):
     out = models.athlete_kmeans_clusters(spark, sf001, k=4)
     assert out.count() == out.select("athlete_id").distinct().count()
     assert {r.cluster for r in out.select("cluster").distinct().collect()} <= set(range(4))
+
+
+def test_chain_of_hundreds_settles_in_few_rounds(spark, caplog):
+    links = spark.createDataFrame([(k * 37 % 601, (k + 1) * 37 % 601) for k in range(600)], "a int, b int")
+    with caplog.at_level("INFO", logger="ergflow.operators.graph"):
+        found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    assert found == dict.fromkeys(range(1, 601), 0)
+    assert int(caplog.messages[-1].split()[-2]) <= 12
+
+
+def test_profiles_see_endurance_sessions(spark, sf001):
+    assert models.athlete_kmeans_clusters(spark, sf001).where("share_endurance > 0").count() > 0

@@ -4,6 +4,9 @@ import datetime as dt
 
 from pyspark.sql.types import BooleanType, LongType, StructField
 
+import pytest
+from pyspark.sql import functions as F
+
 from ergflow.operators.rowwise import add_attributes_row, map_rows, output_schema, pace_per_500m_row
 from ergflow.operators.transforms import add_attributes
 
@@ -63,16 +66,21 @@ def test_native_equals_row_function(spark, sf001):
     assert native.select(*cols).exceptAll(mapped.select(*cols)).count() == 0
 
 
-def test_schema_inferred_from_a_sample(spark):
-    df = spark.createDataFrame(_rows(1001), SCHEMA)
-    declared = map_rows(df, add_attributes_row, output_schema(df, _added(), "measurement_id"))
-    inferred = map_rows(df, add_attributes_row)
-    assert inferred.schema == declared.schema
-    assert inferred.exceptAll(declared).count() == 0
+def test_map_without_schema_is_refused(spark):
+    with pytest.raises(TypeError):
+        map_rows(spark.createDataFrame(_rows(3), SCHEMA), add_attributes_row)
+
+
+def test_field_of_late_rows_is_kept(spark):
+    def late_note(row):
+        return {"n": row["n"], **({"note": "late"} if row["n"] >= 2000 else {})}
+
+    df = spark.range(5000).select(F.col("id").alias("measurement_id"), F.col("id").alias("n"))
+    assert map_rows(df, late_note, "n bigint, note string").where("note = 'late'").count() == 3000
 
 
-def test_pace_schema_inferred_with_key(spark):
-    df = spark.createDataFrame([(1, 2000.0, 400.0), (2, None, 10.0)],
-                               "measurement_id bigint, distance_m double, duration_s double")
-    out = map_rows(df, pace_per_500m_row, keep_key=True)
-    assert out.columns[0] == "measurement_id" and dict(out.dtypes)["pace_500m_s"] == "double"
+def test_pace_with_key(spark):
+    schema = "measurement_id bigint, distance_m double, duration_s double"
+    df = spark.createDataFrame([(1, 2000.0, 400.0), (2, None, 10.0)], schema)
+    out = map_rows(df, pace_per_500m_row, f"{schema}, pace_500m_s double", keep_key=True)
+    assert {r.measurement_id: r.pace_500m_s for r in out.collect()} == {1: 100.0, 2: None}

@@ -8,7 +8,9 @@ from ergflow.operators.preparation import prepare_measurements
 from ergflow.operators.sessions import first_version
 from ergflow.sources.tables import read_measurements
 from ergflow.streaming import jobs
-from ergflow.streaming.sinks import current_snapshot, partitioned_appender, read_stream_output, snapshot_upserter
+from ergflow.streaming.sinks import (
+    current_snapshot, partitioned_appender, read_stream_output, snapshot_upserter, with_stream_row_id,
+)
 from ergflow.streaming.sources import measurement_stream
 
 
@@ -66,3 +68,27 @@ def test_snapshot_upsert_replay(spark, workdir):
     merge(b1, 1)
     got = {r.k: r.v for r in current_snapshot(spark, workdir, "k long, t long, v string").collect()}
     assert got == {1: "c", 2: "b", 3: "d"}
+
+
+def test_row_ids_keep_all_partitions_and_differ_between_batches(spark):
+    rows = spark.range(0, 5000, numPartitions=200)
+    first, second = (with_stream_row_id(rows, batch) for batch in (0, 4_000_000))
+    assert first.rdd.getNumPartitions() == 200
+    ids = [r.exercise_id for r in first.union(second).collect()]
+    assert len(set(ids)) == 10_000 and min(ids) >= 0
+
+
+def test_daily_counts_do_not_depend_on_the_time_zone(spark, workdir):
+    schema = "measurement_id bigint, startTime string"
+    days = ["2020-06-15T23:30:00-05:00"] * 3 + ["2020-06-16T00:10:00+02:00", "2020-09-01"]
+    spark.createDataFrame(list(enumerate(days)), schema).write.parquet(f"{workdir}/in")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for k, other in enumerate(("UTC", "America/New_York", "Europe/Paris")):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            stream = spark.readStream.schema(schema).parquet(f"{workdir}/in")
+            jobs.start_daily_counts(stream, f"{workdir}/out{k}", f"{workdir}/state{k}").awaitTermination()
+            found = spark.read.schema("date date, rows bigint").parquet(f"{workdir}/out{k}").collect()
+            assert {(str(r.date), r["rows"]) for r in found} == {("2020-06-15", 3), ("2020-06-16", 1)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
