@@ -22,6 +22,7 @@ from ergflow.operators.rowwise import add_attributes_row, map_rows, output_schem
 from ergflow.operators.sessions import latest_version
 from ergflow.plans.sql_common import DATE_AS_WRITTEN, LABEL
 from ergflow.session import checkpoint_root, scratch_path
+from ergflow.sources.keyed_table import last_commit, merge_step, read_keyed_table
 from ergflow.sources.partitioned import partition_layout, read_partitioned, write_partitioned
 from ergflow.sources.tables import read_measurements
 
@@ -209,22 +210,21 @@ def _completed(spark: SparkSession, marker_dir: str) -> set[str]:
 
 
 def _mark_done(spark: SparkSession, marker_dir: str, month: str) -> None:
-    spark.createDataFrame([(month,)], "month string").coalesce(1).write.mode("append").json(marker_dir)
+    spark.range(1, numPartitions=1).select(F.lit(month).alias("month")).write.mode("append").json(marker_dir)
 
 
 def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, output_path: str) -> str:
     """Load measurements month by month of arrival, rewriting only touched date partitions.
 
-    For each arrival month, in order: the dates that received rows that month are
-    re-prepared from every row arrived so far and written with dynamic partition
-    overwrite; every other date keeps its files. A marker per finished month lets a
-    restarted run resume after the last completed month. Row ids carry the month's
-    batch number, so they stay unique across months.
+    For each arrival month, in order, the month's prepared rows join those already stored under
+    the same dates; every other date keeps its files and is not read. The joined rows are first
+    written aside, then put in place with dynamic partition overwrite. A marker after either
+    step lets a restarted run go on from there without adding a month twice. Row ids carry the
+    month's batch number, so they stay unique across months.
     """
     checkpoint_root(spark)
-    target = dataset_path(output_path)
-    markers = f"{output_path.rstrip('/')}/_progress"
-    done = _completed(spark, markers)
+    root, target = output_path.rstrip("/"), dataset_path(output_path)
+    joined_months, done = _completed(spark, f"{root}/_joined_months"), _completed(spark, f"{root}/_progress")
     # (arrival month, date) pairs: at most months x calendar dates rows, computed once.
     touched = (
         measurements.select(_utc_month().alias("_month"), date_as_written("startTime").alias("date"))
@@ -236,13 +236,16 @@ def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, outpu
     for batch, month in enumerate(months):
         if month in done:
             continue
-        arrived = measurements.where(F.col("ingest_ts") < F.lit(_month_end_exclusive(month)))
-        dates = touched.where(F.col("_month") == month).select("date")
-        prepared = prepare_measurements(arrived, keep_key=False, id_batch=batch)
-        prepared = prepared.join(dates, ["date"], "left_semi")
-        cols = [c for c in prepared.columns if c != "date"] + ["date"]
-        write_prepared(prepared.select(*cols), output_path, overwrite="dynamic")
-        _mark_done(spark, markers, month)
+        rows = prepare_measurements(measurements.where(_arrived_in(month)), keep_key=False, id_batch=batch)
+        joined = f"{root}/_joined/{month}"
+        if month not in joined_months:
+            if batch > 0:
+                dates = [r.date for r in touched.where(F.col("_month") == month).select("date").collect()]
+                rows = rows.unionByName(_read_back(spark, target, rows).where(F.col("date").isin(dates)))
+            rows.write.mode("overwrite").parquet(joined)
+            _mark_done(spark, f"{root}/_joined_months", month)
+        write_prepared(spark.read.schema(rows.schema).parquet(joined), output_path, overwrite="dynamic")
+        _mark_done(spark, f"{root}/_progress", month)
     return target
 
 
@@ -254,56 +257,27 @@ def incremental_date_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_back(spark, target, prepare_measurements(m, keep_key=False))
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame, key: str, order: str = "ingest_ts") -> DataFrame:
-    """Merge ``incoming`` into ``current`` (one row per ``key`` each): a key's row is
-    replaced when the incoming row has a greater ``order`` value.
-
-    Only keys present in ``incoming`` can change, so the rest of ``current`` passes
-    through an anti-join, and the latest-row choice shuffles only the touched keys.
-    """
-    probe = incoming.select(key)
-    untouched = current.join(probe, key, "left_anti")
-    touched = current.join(probe, key, "left_semi").unionByName(incoming)
-    return untouched.unionByName(latest_version(touched, key, order))
-
-
-def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root: str, key: str = "measurement_id") -> str:
+def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root: str, key: str = "measurement_id") -> None:
     """Merge arrival months, in order, into a curated table keyed by ``key``.
 
-    Each month's latest row per key replaces the current row when it arrived later.
-    Every merge writes a new snapshot folder and then a commit marker; a restarted
-    run continues from the last committed snapshot, so no month is applied twice.
-    Returns the path of the final snapshot.
+    Each month's latest row per key replaces the current row when it arrived later. A month is
+    one step of the table, numbered by the calendar; a restarted run continues after the last
+    committed one, so no month is applied twice.
     """
     checkpoint_root(spark)
-    root = root.rstrip("/")
-    markers = f"{root}/_commits"
-    done = _completed(spark, markers)
-    months = _arrival_months(measurements)
-    current: str | None = None
-    for month in months:
-        snapshot = f"{root}/snapshot_{month}"
-        if month in done:
-            current = snapshot
-            continue
-        incoming = latest_version(measurements.where(_arrived_in(month)), key)
-        if current is not None:
-            merged = merge_latest(spark.read.schema(measurements.schema).parquet(current), incoming, key)
-        else:
-            merged = incoming
-        merged.write.mode("overwrite").parquet(snapshot)
-        _mark_done(spark, markers, month)
-        current = snapshot
-    if current is None:
-        raise ValueError("no measurements to merge")
-    return current
+    commit = last_commit(spark, root)
+    for month in _arrival_months(measurements):
+        step = int(month.replace("-", ""))
+        if commit is None or step > commit.step:
+            merge_step(latest_version(measurements.where(_arrived_in(month)), key), root, key, "ingest_ts", step)
 
 
 def upsert_latest_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated one-row-per-id table after merging every arrival month."""
     m = read_measurements(spark, tables_dir)
     root = scratch_path(spark, "upsert_latest_measurements")
-    return spark.read.schema(m.schema).parquet(upsert_by_arrival_month(spark, m, root))
+    upsert_by_arrival_month(spark, m, root)
+    return read_keyed_table(spark, root, m.schema)
 
 
 def row_map_attribute_function(spark: SparkSession, tables_dir: str) -> DataFrame:

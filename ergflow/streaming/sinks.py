@@ -6,8 +6,8 @@ what the first attempt wrote instead of adding to it:
 
 * :func:`partitioned_appender` writes batch ``b`` into ``…/year=/date=/stream_batch=b``
   with dynamic partition overwrite;
-* :func:`snapshot_upserter` merges a batch into a keyed table and writes the result
-  as snapshot ``b``; the current table is the newest committed snapshot.
+* :func:`first_arrival_appender` does the same for rows whose key no earlier batch wrote;
+* :func:`keyed_merger` merges batch ``b`` into a keyed table as its step ``b``.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ergflow.operators.sessions import first_version
+from ergflow.sources.keyed_table import merge_step
 from ergflow.sources.partitioned import cluster_by_keys
 
 BATCH_COLUMN = "stream_batch"
@@ -70,42 +72,43 @@ def read_stream_output(spark: SparkSession, path: str, schema=None) -> DataFrame
     return reader.parquet(path).drop(BATCH_COLUMN)
 
 
-def _committed_batches(spark: SparkSession, root: str) -> list[int]:
-    try:
-        rows = spark.read.schema("batch long").json(f"{root}/_commits").collect()
-    except AnalysisException:
-        return []
-    return sorted({r.batch for r in rows})
+def first_arrival_appender(output_path: str, key: str, order: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending the first row of each ``key`` not written before.
 
+    Batch ``b`` reads the keys (only that column) of the batches before it, so that a replay
+    finds what the first attempt found.
+    """
 
-def current_snapshot(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """The newest committed snapshot of a table kept by :func:`snapshot_upserter`."""
-    done = _committed_batches(spark, root)
-    if not done:
-        return None
-    return spark.read.schema(schema).parquet(f"{root}/snapshot_{done[-1]}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = first_version(batch, key, order)
+        try:
+            written = batch.sparkSession.read.schema(batch.schema.add(BATCH_COLUMN, "long")).parquet(output_path)
+        except AnalysisException:  # nothing written yet
+            pass
+        else:
+            seen = written.where(F.col(BATCH_COLUMN) < batch_id).select(F.col(key).alias("_seen"))
+            new = new.join(seen, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+        (
+            new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(output_path)
+        )
+
+    return write
 
 
-def snapshot_upserter(
+def keyed_merger(
     root: str, key: str, order: str, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping a table with one row per ``key``: the row
     with the greatest ``order`` value wins. ``prepare`` may reduce each batch first.
 
-    Batch ``b`` reads the newest snapshot committed before ``b``, merges, writes
-    ``snapshot_b`` and then commits ``b``; a replay of ``b`` repeats the same steps.
+    Each batch is one step of the table, so a replay repeats the same merge.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = prepare(batch) if prepare is not None else batch
-        earlier = [b for b in _committed_batches(spark, root) if b < batch_id]
-        if earlier:
-            previous = spark.read.schema(incoming.schema).parquet(f"{root}/snapshot_{earlier[-1]}")
-            incoming = previous.unionByName(incoming)
-        w = Window.partitionBy(key).orderBy(F.col(order).desc())
-        merged = incoming.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        merged.write.mode("overwrite").parquet(f"{root}/snapshot_{batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("append").json(f"{root}/_commits")
+        merge_step(prepare(batch) if prepare is not None else batch, root, key, order, batch_id)
 
     return merge

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ergflow.job import run_typed
 from ergflow.operators.preparation import prepare_measurements
+from ergflow.operators.sessions import latest_version
+from ergflow.plans import measurement_jobs
 from ergflow.plans.measurement_jobs import _stop_mid_write
+from ergflow.sources.keyed_table import last_commit, merge_step, read_keyed_table
 from ergflow.sources.partitioned import partition_layout, read_partitioned, write_partitioned
 from ergflow.sources.tables import read_measurements
 
@@ -80,10 +83,59 @@ def test_rebalance_layout_keeps_every_row(spark, prepared, workdir):
     assert back.select(*cols).exceptAll(prepared.select(*cols)).count() == 0
 
 
-def test_merge_latest_replaces_only_newer_rows(spark):
-    from ergflow.plans.measurement_jobs import merge_latest
-
+def test_merge_replaces_only_newer_rows(spark, workdir):
     current = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (3, 10, "c")], "k long, t long, v string")
     incoming = spark.createDataFrame([(1, 20, "new"), (2, 5, "older"), (4, 1, "d")], "k long, t long, v string")
-    got = {r.k: r.v for r in merge_latest(current, incoming, "k", "t").collect()}
+    assert read_keyed_table(spark, workdir, current.schema).count() == 0
+    merge_step(current, workdir, "k", "t", 0)
+    merge_step(incoming, workdir, "k", "t", 1)
+    got = {r.k: r.v for r in read_keyed_table(spark, workdir, current.schema).collect()}
     assert got == {1: "new", 2: "b", 3: "c", 4: "d"}
+
+
+def test_merge_rewrites_only_touched_buckets(spark, workdir):
+    merge_step(spark.range(1000).selectExpr("id AS k", "1 AS t"), workdir, "k", "t", 0)
+    merge_step(spark.range(1).selectExpr("id AS k", "2 AS t"), workdir, "k", "t", 1)
+    assert sorted(last_commit(spark, workdir).holders) == [0] * 15 + [1]
+    assert read_keyed_table(spark, workdir, "k long, t int").count() == 1000
+
+
+def _four_months(spark, data_root):
+    m = read_measurements(spark, os.path.join(data_root, "sf0.001"))
+    return m.where("ingest_ts >= '2020-03-01' AND ingest_ts < '2020-07-01'")
+
+
+def _stop_call(monkeypatch, name, number):
+    """Let the given call of a step of the monthly loads fail once, after its work is done."""
+    real, calls = getattr(measurement_jobs, name), []
+
+    def stopped(*args, **kwargs):
+        calls.append(name)
+        real(*args, **kwargs)
+        if len(calls) == number:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(measurement_jobs, name, stopped)
+
+
+@pytest.mark.parametrize(("step", "number"), [("write_prepared", 2), ("_mark_done", 3)])
+def test_refresh_resumes_after_a_stop(spark, data_root, workdir, monkeypatch, step, number):
+    m = _four_months(spark, data_root)
+    _stop_call(monkeypatch, step, number)
+    with pytest.raises(RuntimeError, match="stopped"):
+        measurement_jobs.refresh_by_arrival_month(spark, m, workdir)
+    got = spark.read.parquet(measurement_jobs.refresh_by_arrival_month(spark, m, workdir))
+    want = prepare_measurements(m, keep_key=False)
+    cols = [c for c in want.columns if c != "exercise_id"]
+    assert got.count() == want.count() == got.select("exercise_id").distinct().count() > 0
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_upsert_resumes_after_a_stop(spark, data_root, workdir, monkeypatch):
+    m = _four_months(spark, data_root)
+    _stop_call(monkeypatch, "merge_step", 2)
+    with pytest.raises(RuntimeError, match="stopped"):
+        measurement_jobs.upsert_by_arrival_month(spark, m, workdir)
+    measurement_jobs.upsert_by_arrival_month(spark, m, workdir)
+    got, want = read_keyed_table(spark, workdir, m.schema), latest_version(m)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from ergflow.operators.preparation import prepare_measurements
 from ergflow.operators.sessions import first_version
+from ergflow.sources.keyed_table import read_keyed_table
 from ergflow.sources.tables import read_measurements
 from ergflow.streaming import jobs
 from ergflow.streaming.sinks import (
-    current_snapshot, partitioned_appender, read_stream_output, snapshot_upserter, with_stream_row_id,
+    first_arrival_appender, keyed_merger, partitioned_appender, read_stream_output, with_stream_row_id,
 )
 from ergflow.streaming.sources import measurement_stream
 
@@ -53,23 +54,33 @@ def test_first_arrival_dedupe_across_restart(spark, data_root, workdir):
     for part in (years[:2], years[2:]):
         _arrive(m, src, part)
         jobs.start_first_arrival_dedupe(measurement_stream(spark, src), out, ckpt).awaitTermination()
-    got = spark.read.schema(m.schema).parquet(out)
+    got = read_stream_output(spark, out, m.schema)
     first = first_version(m)
     assert got.count() == first.count() == m.select("measurement_id").distinct().count()
     assert got.exceptAll(first).count() == 0
 
 
-def test_snapshot_upsert_replay(spark, workdir):
-    merge = snapshot_upserter(workdir, "k", "t")
+def test_keyed_merge_replay(spark, workdir):
+    merge = keyed_merger(workdir, "k", "t")
     b0 = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k long, t long, v string")
     b1 = spark.createDataFrame([(1, 3, "c"), (2, 0, "old"), (3, 2, "d")], "k long, t long, v string")
     merge(b0, 0)
     merge(b1, 1)
     merge(b1, 1)
-    got = {r.k: r.v for r in current_snapshot(spark, workdir, "k long, t long, v string").collect()}
+    got = {r.k: r.v for r in read_keyed_table(spark, workdir, "k long, t long, v string").collect()}
     assert got == {1: "c", 2: "b", 3: "d"}
 
 
+def test_first_arrivals_replay_and_null_keys(spark, workdir):
+    write = first_arrival_appender(workdir, "k", "t")
+    b0 = spark.createDataFrame([(1, 5), (1, 3), (None, 4)], "k long, t long")
+    b1 = spark.createDataFrame([(1, 1), (2, 9), (2, 9), (None, 2)], "k long, t long")
+    for batch, number in ((b0, 0), (b1, 1), (b1, 1)):
+        write(batch, number)
+    got = sorted(((r.k or 0), r.t) for r in read_stream_output(spark, workdir, b0.schema).collect())
+    assert got == [(0, 4), (1, 3), (2, 9)]
+
+
 def test_row_ids_keep_all_partitions_and_differ_between_batches(spark):
     rows = spark.range(0, 5000, numPartitions=200)
     first, second = (with_stream_row_id(rows, batch) for batch in (0, 4_000_000))
