@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ergflow.functions.labels import unicode_trim
+
 # A date as written: four-digit year, two-digit month and day at the very start.
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # A full start instant: date, 'T', time, optional fraction, then Z, an offset or nothing.
@@ -39,6 +41,21 @@ def date_as_written(start_time: str | Column, prefix_len: int = 10, fmt: str = "
     )
 
 
+def recovered_date(start_time: str | Column) -> Column:
+    """The date of a start time in one of the other spellings that devices use, else NULL.
+
+    White space around the text is ignored. Read are 13 digits as milliseconds since 1970 (the date
+    in UTC), and a year, month and day with two hyphens or two slashes, padded or not, before a
+    ``T``, a space or the end.
+    """
+    text = unicode_trim(start_time)
+    day = F.floor(F.when(text.rlike(r"^[0-9]{13}\z"), text).try_cast("long") / 86_400_000).cast("int")
+    spelled = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})(?:[T ].*)?\z"
+    year, month, date = (F.lpad(F.regexp_extract(text, "(?s)" + spelled, k), n, "0") for k, n in ((1, 4), (3, 2), (4, 2)))
+    written = F.when(text.rlike("(?s)" + spelled), F.try_to_date(F.concat_ws("-", year, month, date), "yyyy-MM-dd"))
+    return F.coalesce(F.date_from_unix_date(day), written)
+
+
 def year_of(date: str | Column) -> Column:
     """Calendar year of a date as ``int``."""
     return F.year(_col(date)).cast("int")

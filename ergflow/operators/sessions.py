@@ -123,5 +123,46 @@ def bursts(
     )
 
 
+def concurrent_sessions(spans: DataFrame, key: str, session: str) -> DataFrame:
+    """Per ``key``: sessions, those that share an instant with another, and the most at one instant.
+
+    ``spans`` holds ``key, session, begin_us, end_us`` (end excluded), one row per session. Spans are
+    cut at midnight UTC, so each window sorts the starts and ends of one key and day only. A
+    session meets another if one is running when it starts or if one starts before it ends.
+    """
+    day_us = F.lit(86_400_000_000)
+    last_day = F.floor((F.greatest("end_us", F.col("begin_us") + 1) - 1) / day_us)
+    pieces = spans.withColumn("_day", F.explode(F.sequence(F.floor(F.col("begin_us") / day_us), last_day)))
+    begin = F.greatest("begin_us", F.col("_day") * day_us)
+    end = F.least("end_us", (F.col("_day") + 1) * day_us)
+    events = pieces.where("end_us > begin_us").select(
+        key, session, "_day",
+        F.explode(F.array(
+            F.struct(begin.alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step"))
+        )).alias("_event"),
+    )
+    # At one instant ends come before starts, as an end is excluded.
+    so_far = Window.partitionBy(key, "_day").orderBy("_event.at", "_event.step").rowsBetween(Window.unboundedPreceding, 0)
+    starts = events.withColumn("_running", F.sum("_event.step").over(so_far)).withColumn(
+        "_started", F.count_if(F.col("_event.step") == 1).over(so_far)
+    )
+    at_start = F.when(F.col("_event.step") == 1, F.col("_running"))
+    met = starts.groupBy(key, session, "_day").agg(
+        F.max(at_start).alias("_most"), (F.max("_started") > F.min("_started")).alias("_joined")
+    )
+    per_session = met.groupBy(key, session).agg(
+        F.max("_most").alias("_most"), F.max((F.col("_most") > 1) | F.col("_joined")).alias("_meets")
+    )
+    found = per_session.groupBy(key).agg(F.count_if("_meets").alias("overlapping_sessions"), F.max("_most").alias("max_concurrent"))
+    return (
+        spans.groupBy(key).agg(F.count(F.lit(1)).alias("sessions"))
+        .join(found, key, "left")
+        .select(
+            key, "sessions", F.coalesce("overlapping_sessions", F.lit(0)).cast("long").alias("overlapping_sessions"),
+            F.coalesce("max_concurrent", F.lit(1)).cast("long").alias("max_concurrent"),
+        )
+    )
+
+
 def with_start_instant(df: DataFrame, source: str = "startTime") -> DataFrame:
     return df.withColumn("instant", start_instant(source))

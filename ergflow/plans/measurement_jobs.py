@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
 
-from ergflow.functions.calendar import date_as_written, utc_date
+from ergflow.functions.calendar import date_as_written, recovered_date, utc_date
 from ergflow.job import dataset_path, run_typed, write_prepared
 from ergflow.operators.preparation import prepare_measurements
 from ergflow.operators.rowwise import add_attributes_row, map_rows, output_schema, pace_per_500m_row
 from ergflow.operators.sessions import latest_version
-from ergflow.plans.sql_common import DATE_AS_WRITTEN, LABEL
+from ergflow.operators.transforms import DEFAULT_BATCH_BITS
+from ergflow.plans.sql_common import DATE_AS_WRITTEN, LABEL, sql_trim
 from ergflow.session import checkpoint_root, scratch_path
 from ergflow.sources.keyed_table import last_commit, merge_step, read_keyed_table
 from ergflow.sources.partitioned import partition_layout, read_partitioned, write_partitioned
@@ -257,6 +258,63 @@ def incremental_date_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_back(spark, target, prepare_measurements(m, keep_key=False))
 
 
+# Row ids of recovered rows carry this batch number, which tells them from all others in a dataset.
+RECOVERY_BATCH = 1023
+
+
+def _is_recovered(row_id: str = "exercise_id"):
+    return F.shiftright(row_id, 63 - DEFAULT_BATCH_BITS) == RECOVERY_BATCH
+
+
+def recover_start_times(spark: SparkSession, measurements: DataFrame, output_path: str) -> str:
+    """Add the rows that the preparation rejected, but whose start time is a date in another spelling.
+
+    ``output_path`` holds the prepared dataset of ``measurements``, key kept. Only the dates that gain
+    rows are rewritten: their rows are first written aside together with the recovered ones, then
+    put in place. A marker after either step lets a restarted run go on from there; a run after the
+    last marker adds nothing. Rows that still have no date go to ``_quarantine`` in the same folder.
+    """
+    root, target = output_path.rstrip("/"), dataset_path(output_path)
+    steps, aside = _completed(spark, f"{root}/_recovery"), f"{root}/_recovered_dates"
+    rejected = measurements.where(date_as_written("startTime").isNull()).withColumn("_date", recovered_date("startTime"))
+    respelled = rejected.where(F.col("_date").isNotNull()).withColumnsRenamed({"startTime": "_written"})
+    rows = (
+        prepare_measurements(respelled.withColumn("startTime", F.col("_date").cast("string")), id_batch=RECOVERY_BATCH)
+        .withColumn("start_time", F.col("_written"))
+        .drop("_written", "_date")
+    )
+    if "joined" not in steps:
+        rejected.where(F.col("_date").isNull()).drop("_date").write.mode("overwrite").parquet(f"{root}/_quarantine")
+        dates = rows.select("date").distinct()
+        stored = _read_back(spark, target, rows).where(~_is_recovered()).join(dates, "date", "left_semi")
+        rows.unionByName(stored).write.mode("overwrite").parquet(aside)
+        _mark_done(spark, f"{root}/_recovery", "joined")
+    if "placed" not in steps:
+        write_prepared(spark.read.schema(rows.schema).parquet(aside), output_path, overwrite="dynamic")
+        _mark_done(spark, f"{root}/_recovery", "placed")
+    return target
+
+
+def recover_rejected_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that reading other date spellings adds to the prepared dataset."""
+    m = read_measurements(spark, tables_dir)
+    out = scratch_path(spark, "recover_rejected_measurements")
+    run_typed(spark, m, out, keep_key=True)
+    prepared = prepare_measurements(m)
+    return _read_back(spark, recover_start_times(spark, m, out), prepared).where(_is_recovered()).select(prepared.columns)
+
+
+RECOVER_REJECTED_MEASUREMENTS_SQL = f"""WITH r AS (
+  SELECT *, {sql_trim('startTime')} AS t FROM measurements WHERE ({DATE_AS_WRITTEN}) IS NULL),
+p AS (SELECT *, regexp_extract(t, '^([0-9]{{4}})(-[0-9]{{1,2}}-|/[0-9]{{1,2}}/)([0-9]{{1,2}})([T ]|$)', ['y', 'm', 'd', 'e']) AS g FROM r),
+d AS (SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{{13}}') THEN CAST(make_timestamp(CAST(t AS BIGINT) * 1000) AS DATE)
+  WHEN g.y <> '' THEN TRY_CAST(g.y || replace(g.m, '/', '-') || g.d AS DATE) END AS date FROM p)
+SELECT measurement_id, startTime AS start_time, {LABEL} AS exercise_type, CAST(year(date) AS INTEGER) AS year,
+  athlete_id, device, distance_m, duration_s, heart_rate, tags, notes, source_file, ingest_ts, date,
+  CAST(0 AS BIGINT) AS attr0, TRUE AS attr1
+FROM d WHERE year(date) >= 2019"""
+
+
 def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root: str, key: str = "measurement_id") -> None:
     """Merge arrival months, in order, into a curated table keyed by ``key``.
 

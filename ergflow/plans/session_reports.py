@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ergflow.functions.calendar import utc_date, year_of
 from ergflow.functions.labels import positive, split_words, unicode_trim, valid_distance
-from ergflow.operators.sessions import bursts, clean_sessions, longest_streaks, with_start_instant
+from ergflow.operators.sessions import bursts, clean_sessions, concurrent_sessions, longest_streaks, with_start_instant
+from ergflow.operators.training_load import fitness_and_fatigue
 from ergflow.plans.sql_common import CLEAN_SESSIONS_CTE, UNICODE_SPACE_CHARS, VALID_DISTANCE, sql_trim
 from ergflow.sources.tables import read_measurements
 
@@ -563,3 +564,60 @@ SELECT device_id, month, count(*) AS sessions, count(*) FILTER (WHERE bd) AS bad
   count(*) FILTER (WHERE zd) AS zero_duration, count(*) FILTER (WHERE eh) AS empty_heart_rate,
   avg(CASE WHEN bd OR zd OR eh THEN 1.0 ELSE 0.0 END) AS fault_share
 FROM f GROUP BY 1, 2"""
+
+
+MAX_DURATION_S = 86_400
+
+
+def athlete_fitness_fatigue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete and active day: minutes trained, and the fitness and fatigue that follow from them."""
+    daily = (
+        _clean(spark, tables_dir)
+        .where((F.col("duration_s") > 0) & (F.col("duration_s") <= MAX_DURATION_S))
+        .groupBy("athlete_id", "date")
+        .agg((F.sum("duration_s") / 60).alias("load_min"))
+    )
+    return fitness_and_fatigue(daily)
+
+
+ATHLETE_FITNESS_FATIGUE_SQL = f"""WITH {CLEAN_SESSIONS_CTE},
+daily AS (SELECT athlete_id, date, sum(duration_s) / 60 AS load_min FROM clean
+          WHERE duration_s > 0 AND duration_s <= 86400 GROUP BY 1, 2)
+SELECT a.athlete_id, a.date, a.load_min,
+       sum(b.load_min / 42 * pow(41 / 42, a.date - b.date)) AS fitness,
+       sum(b.load_min / 7 * pow(6 / 7, a.date - b.date)) AS fatigue
+FROM daily a JOIN daily b ON a.athlete_id IS NOT DISTINCT FROM b.athlete_id AND b.date <= a.date
+GROUP BY 1, 2, 3"""
+
+
+def machine_session_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine: sessions that run at the same time as another one, which points to a wrong
+    clock or a machine id used twice."""
+    seconds, start = F.col("duration_s"), F.col("instant")
+    used = with_start_instant(_clean(spark, tables_dir)).where(
+        F.col("device.id").isNotNull() & (seconds > 0) & (seconds <= MAX_DURATION_S) & start.isNotNull()
+        & ~F.col("startTime").rlike(r"\.[0-9]{7}")  # finer than a microsecond: not a form devices write
+    )
+    begin = F.unix_micros(start)
+    return concurrent_sessions(
+        used.select(
+            F.col("device.id").alias("device_id"), "measurement_id",
+            begin.alias("begin_us"), (begin + F.round(seconds * 1_000_000).cast("long")).alias("end_us"),
+        ),
+        "device_id", "measurement_id",
+    )
+
+
+MACHINE_SESSION_OVERLAPS_SQL = f"""WITH {CLEAN_SESSIONS_CTE},
+t AS (SELECT device.id AS device_id, measurement_id, epoch_us(TRY_CAST(startTime AS TIMESTAMPTZ)) AS s,
+        epoch_us(TRY_CAST(startTime AS TIMESTAMPTZ)) + CAST(round(duration_s * 1000000) AS BIGINT) AS e
+      FROM clean WHERE device.id IS NOT NULL AND duration_s > 0 AND duration_s <= 86400 AND regexp_matches(startTime,
+        '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')),
+u AS (SELECT * FROM t WHERE s IS NOT NULL),
+running AS (SELECT a.device_id, a.measurement_id,
+              count(*) FILTER (WHERE b.s <= a.s AND a.s < b.e) AS at_start,
+              count(*) FILTER (WHERE b.s < a.e AND a.s < b.e) AS during
+            FROM u a JOIN u b USING (device_id) GROUP BY 1, 2)
+SELECT device_id, count(*) AS sessions, count(*) FILTER (WHERE during > 1) AS overlapping_sessions,
+       max(at_start) AS max_concurrent
+FROM running GROUP BY 1"""
