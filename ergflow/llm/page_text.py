@@ -4,8 +4,9 @@ A wrapper is a regular expression over page tokens without alternatives: tags, t
 groups that are optional ``?`` or repeated ``+``. It starts as the first page's tokens. Each
 further page of the host is aligned with it: where both have a token it stays, where only one has
 it the token becomes optional, where a page repeats a group the group becomes repeated, and where
-texts differ a fixed text becomes a slot. What stays fixed outside the article on every page is
-the site's own furniture; slots inside navigation, adverts, forms or comments are told by their tags.
+texts differ a fixed text becomes a slot. The wrapper then says which of its slots hold article text:
+those inside navigation, adverts, forms or comments don't, nor does text outside an article that is
+fixed on every page. A page's main text is what it has in those slots.
 
 Tasks first align the pages they hold, then partial wrappers are aligned in two steps, so a host
 with a third of all pages is never gathered in one task.
@@ -19,6 +20,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ FURNITURE_WORDS = re.compile(
     r"(?:^|[ _-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav|navbar|navigation|"
     r"newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[ _-])"
 )
-VOID = re.compile(r"\d+")
+NUMBERS = re.compile(r"[\d<>]+")
 
 
 def page_blocks(page: str) -> tuple[list[str], list[tuple[int, str]]]:
@@ -62,7 +64,7 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[int, str]]]:
             if not end:
                 names = " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m))).lower()
                 open_regions.append(name)
-                tokens.append(f"<{name} {VOID.sub('', names)}".rstrip() + ">")
+                tokens.append(f"<{name} {NUMBERS.sub('', names)}".rstrip() + ">")
             elif name in open_regions:  # also closes regions left open inside it
                 while (last := open_regions.pop()) != name:
                     tokens.append(f"</{last}>")
@@ -77,35 +79,43 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[int, str]]]:
     return tokens, blocks
 
 
-def slots(tokens: list[str]) -> list[tuple[str, bool, bool]]:
-    """Per token its place ``(regions and block around it, in the article, furniture by tag or name)``."""
+def places(tokens: list[str]) -> list[str]:
+    """Per token its place: the regions open around it and the block it stands in."""
     out, path, block = [], [], ""
     for token in tokens:
         if token.startswith("</"):
             path, block = path[:-1], ""
         elif token[1:].split(" ")[0].rstrip(">") in REGIONS and token != "#":
-            tag, _, names = token[1:-1].partition(" ")
-            article, furniture = path[-1][1:] if path else (False, False)
-            own = tag in FURNITURE_TAGS or bool(FURNITURE_WORDS.search(names)) or tag == "header" and not article
-            article |= tag in ("article", "main") or names in ("main", "article")
-            path, block = [*path, (token, article, furniture or own)], ""
+            path, block = [*path, token], ""
         elif token != "#":
             block = token
-        out.append(("".join(t for t, *_ in path) + block, *(path[-1][1:] if path else (False, False))))
+        out.append("".join(path) + block)
     return out
 
 
+@lru_cache(maxsize=100_000)
+def kind_of(place: str) -> tuple[bool, bool]:
+    """Whether a place lies in an article, and whether its regions are furniture by tag or name."""
+    article = furniture = False
+    for region in place[1:-1].split("><"):
+        tag, _, names = region.partition(" ")
+        if tag in REGIONS:
+            furniture |= tag in FURNITURE_TAGS or bool(FURNITURE_WORDS.search(names)) or tag == "header" and not article
+            article |= tag in ("article", "main") or names in ("main", "article")
+    return article, furniture
+
+
 # A wrapper item: [token, optional, repeated, fixed text's hash or None for a slot or tag, pages seen].
 Wrapper = list[list]
 
 
 def page_wrapper(page: str) -> Wrapper:
     tokens, blocks = page_blocks(page)
-    texts, places, items = dict(blocks), slots(tokens), []
+    texts, around, items = dict(blocks), places(tokens), []
     for k, token in enumerate(tokens):
         if token == "#":
             # A slot is known by its place, so that paragraphs align with paragraphs.
-            items.append([f"#{places[k][0]}", False, False, zlib.crc32(texts[k].encode()), 1])
+            items.append([f"#{around[k]}", False, False, zlib.crc32(texts[k].encode()), 1])
         elif token[1:-1] not in BLOCKS:
             items.append([token, False, False, None, 1])
     return fold(items)
@@ -162,17 +172,27 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return partial.groupBy("host").applyInArrow(join, "host string, wrapper string")
 
 
-def main_text(page: str, wrapper: Wrapper) -> str:
-    """The blocks of a page that its host's wrapper marks as article, one per line."""
+def article_slots(wrapper: Wrapper) -> frozenset[str]:
+    """Places of the wrapper's slots that hold article text.
+
+    Slots in furniture are left out, and so are texts outside an article that are the same on every page.
+    """
+    slots = {item[0][1:] for item in wrapper if item[0][0] == "#"}
+    fixed = {token[1:] for token, optional, _, text, pages in wrapper if text is not None and pages >= 3 and not optional}
+    return frozenset(p for p in slots if not kind_of(p)[1] and (kind_of(p)[0] or p not in fixed))
+
+
+def main_text(page: str, slots: frozenset[str] | None = None) -> str:
+    """The texts that a page has in its wrapper's article slots, one block per line.
+
+    Slots outside an article count only on pages without one. Without ``slots`` the page is its own wrapper.
+    """
     tokens, blocks = page_blocks(page)
-    places = slots(tokens)
-    fixed = {x[0] for x in wrapper if x[3] is not None and x[4] >= 3 and not x[1]}
-    has_article = any(article for _, article, _ in places)
-    return "\n".join(
-        text
-        for k, text in blocks
-        if not places[k][2] and (places[k][1] if has_article else f"#{places[k][0]}" not in fixed)
-    )
+    around = places(tokens)
+    if slots is None:
+        slots = frozenset(p for p in set(around) if not kind_of(p)[1])
+    has_article = any(kind_of(p)[0] for p in set(around))
+    return "\n".join(text for k, text in blocks if around[k] in slots and kind_of(around[k])[0] == has_article)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -187,11 +207,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[str, Wrapper] = {}
+            known: dict[str, frozenset[str]] = {}
             texts = []
             for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 if wrapper not in known:
-                    known[wrapper] = json.loads(wrapper or "[]")
+                    known[wrapper] = article_slots(json.loads(wrapper or "[]"))
                 texts.append(main_text(page or "", known[wrapper]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

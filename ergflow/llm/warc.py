@@ -125,7 +125,7 @@ def _derived(headers: dict[str, str], block: bytes) -> Iterator[tuple[dict[str,
     except LookupError:
         page = payload.decode("utf-8", "replace")
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source)}>" for kind in ("conversion", "metadata")}
-    text = main_text(page, []).encode()
+    text = main_text(page).encode()
     kept = {k: headers[k] for k in ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID") if k in headers}
     fields = {
         "http-status": status, **{f"http-{k}": v for k, v in http.items()},
