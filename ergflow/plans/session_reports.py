@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ergflow.functions.calendar import utc_date, year_of
 from ergflow.functions.labels import positive, split_words, unicode_trim, valid_distance
+from ergflow.operators.calibration import machine_effects
 from ergflow.operators.sessions import bursts, clean_sessions, concurrent_sessions, longest_streaks, with_start_instant
 from ergflow.operators.training_load import fitness_and_fatigue
 from ergflow.plans.sql_common import CLEAN_SESSIONS_CTE, UNICODE_SPACE_CHARS, VALID_DISTANCE, sql_trim
@@ -621,3 +622,22 @@ running AS (SELECT a.device_id, a.measurement_id,
 SELECT device_id, count(*) AS sessions, count(*) FILTER (WHERE during > 1) AS overlapping_sessions,
        max(at_start) AS max_concurrent
 FROM running GROUP BY 1"""
+
+
+def machine_calibration_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine, the factor by which it stretches rowing times, whoever uses it.
+
+    An ability is one athlete's usual time over one set distance.
+    """
+    used = _clean(spark, tables_dir).where(
+        F.col("exercise_type").isin("METER", "METER_ENDURANCE") & valid_distance().isNotNull()
+        & (F.col("duration_s") > 0) & (F.col("duration_s") <= MAX_DURATION_S) & F.col("device.id").isNotNull()
+    )
+    effects = machine_effects(
+        used.select(
+            F.concat_ws(" ", F.coalesce(F.col("athlete_id").cast("string"), F.lit("-")), "distance_m").alias("ability"),
+            F.col("device.id").alias("device_id"), F.ln("duration_s").alias("log_time"),
+        ),
+        "ability", "device_id", "log_time",
+    )
+    return effects.select("device_id", "group_id", "sessions", F.exp("effect").alias("time_factor"))
