@@ -12,6 +12,8 @@
    to connected components.
 
 Two classes with a likeness of 0.75 miss all 32 shared buckets about once in 200,000 pairs.
+Stars have one gap: two edits of a text that are alike, but both not alike enough to any centre of
+their shared buckets, stay apart unless another document links them.
 No bucket, group or candidate list is capped. The texts are shuffled once, for confirmation.
 """
 
