@@ -38,10 +38,17 @@ REGIONS = frozenset("address article aside blockquote body details dialog div dl
                     "head main menu nav ol section table tbody td tfoot th thead tr ul".split())
 BLOCKS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
-FURNITURE_WORDS = re.compile(
-    r"(?:^|[ _-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav|navbar|navigation|"
-    r"newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[ _-])"
+WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|footer|header|menu|nav|navbar|navigation|newsletter|"
+    r"notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+# Whole names only: ``sidebar``, ``site-footer`` and ``related-posts`` are furniture, ``has-sidebar`` and ``comments-open`` tell of a layout.
+FURNITURE_NAMES = re.compile(
+    r"(?:^| )(?:(?:bottom|global|left|main|mobile|primary|right|secondary|site|top)[_-]+|(?:article|blog|entry|page|post)[_-]+(?!header))*"
+    rf"{WORDS}(?:[_-]+(?:{WORDS}|area|articles|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|panel|posts|section|"
+    r"signup|slot|thread|title|unit|widgets|wrap|wrapper))*[_-]*(?=$| )"
+)
+PAGE_TAGS = frozenset("article body html main".split())
 NUMBERS = re.compile(r"[\d<>]+")
 
 
@@ -100,7 +107,8 @@ def kind_of(place: str) -> tuple[bool, bool]:
     for region in place[1:-1].split("><"):
         tag, _, names = region.partition(" ")
         if tag in REGIONS:
-            furniture |= tag in FURNITURE_TAGS or bool(FURNITURE_WORDS.search(names)) or tag == "header" and not article
+            named = tag not in PAGE_TAGS and bool(FURNITURE_NAMES.search(names))
+            furniture |= tag in FURNITURE_TAGS or named or tag == "header" and not article
             article |= tag in ("article", "main") or names in ("main", "article")
     return article, furniture
 

@@ -1,7 +1,9 @@
 import gzip
 import io
 
-from ergflow.llm.page_text import align, extract_text, page_wrapper
+import pytest
+
+from ergflow.llm.page_text import align, extract_text, main_text, page_wrapper
 from ergflow.llm.warc import derive_records, digest, parse_records, read_records, record_bytes, record_table, write_records
 
 PAGE = """<!DOCTYPE html><html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a>Home</a></nav>
@@ -20,6 +22,21 @@ def test_article_text(spark):
     assert got[12] == "one 12\ntwo 12"  # the motto is the same on every page of the host
 
 
+@pytest.mark.parametrize("region", ['html class="sidebar"', 'body class="has-sidebar widget"', 'main class="social"', 'article class="post comments"'])
+def test_names_on_the_page_itself_are_no_furniture(region):
+    assert main_text(f"<{region}><p>Text</p></{region.split()[0]}>") == "Text"
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "comments-open", "has-header-image", "entry-header"])
+def test_names_that_only_contain_a_furniture_word(name):
+    assert main_text(f'<body><div class="layout {name}"><p>Text</p></div></body>') == "Text"
+
+
+@pytest.mark.parametrize("name", ["sidebar", "comments", "cookie-notice", "site-footer", "related-posts", "comment-12", "post-comments"])
+def test_whole_furniture_names(name):
+    assert main_text(f'<body><p>Text</p><div class="x {name}"><p>Other</p></div></body>') == "Text"
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     a, b = (page_wrapper(f"<body><ul>{'<li>x</li>' * n}</ul>{extra}<p>{n}</p></body>") for n, extra in ((2, ""), (3, "<section>new</section>")))
     merged = {item[0]: item[1:4] for item in align(a, b)}
