@@ -193,13 +193,14 @@ def article_slots(wrapper: Wrapper) -> frozenset[str]:
 def main_text(page: str, slots: frozenset[str] | None = None) -> str:
     """The texts that a page has in its wrapper's article slots, one block per line.
 
-    Slots outside an article count only on pages without one. Without ``slots`` the page is its own wrapper.
+    Slots outside an article count only on pages without one; articles inside furniture, such as readers'
+    comments, are none. Without ``slots`` the page is its own wrapper.
     """
     tokens, blocks = page_blocks(page)
     around = places(tokens)
     if slots is None:
         slots = frozenset(p for p in set(around) if not kind_of(p)[1])
-    has_article = any(kind_of(p)[0] for p in set(around))
+    has_article = any(article and not furniture for article, furniture in map(kind_of, set(around)))
     return "\n".join(text for k, text in blocks if around[k] in slots and kind_of(around[k])[0] == has_article)
 
 

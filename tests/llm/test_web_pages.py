@@ -37,6 +37,12 @@ def test_whole_furniture_names(name):
     assert main_text(f'<body><p>Text</p><div class="x {name}"><p>Other</p></div></body>') == "Text"
 
 
+@pytest.mark.parametrize("furniture", ['<div id="comments">{}</div>', "<aside>{}</aside>"])
+def test_articles_in_furniture_do_not_replace_the_text(furniture):
+    other = furniture.format("<article><p>Other</p></article>")
+    assert main_text(f'<body><div class="content"><p>Text</p></div>{other}</body>') == "Text"
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     a, b = (page_wrapper(f"<body><ul>{'<li>x</li>' * n}</ul>{extra}<p>{n}</p></body>") for n, extra in ((2, ""), (3, "<section>new</section>")))
     merged = {item[0]: item[1:4] for item in align(a, b)}
