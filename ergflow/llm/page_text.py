@@ -113,19 +113,22 @@ def kind_of(place: str) -> tuple[bool, bool]:
     return article, furniture
 
 
-# A wrapper item: [token, optional, repeated, fixed text's hash or None for a slot or tag, pages seen].
+# A wrapper item: [token, optional, repeated, fixed text's hash or None for a slot or tag, hashes of pages seen].
+# Copies of a page have one hash. No more than FIXED_PAGES hashes are kept, as only that many are asked for.
 Wrapper = list[list]
+FIXED_PAGES = 3
 
 
 def page_wrapper(page: str) -> Wrapper:
     tokens, blocks = page_blocks(page)
     texts, around, items = dict(blocks), places(tokens), []
+    seen = [zlib.crc32("\n".join(text for k, text in blocks if not kind_of(around[k])[1]).encode())]
     for k, token in enumerate(tokens):
         if token == "#":
             # A slot is known by its place, so that paragraphs align with paragraphs.
-            items.append([f"#{around[k]}", False, False, zlib.crc32(texts[k].encode()), 1])
+            items.append([f"#{around[k]}", False, False, zlib.crc32(texts[k].encode()), seen])
         elif token[1:-1] not in BLOCKS:
-            items.append([token, False, False, None, 1])
+            items.append([token, False, False, None, seen])
     return fold(items)
 
 
@@ -143,6 +146,10 @@ def fold(items: Wrapper) -> Wrapper:
     return items
 
 
+def pages_seen(a: list[int], b: list[int]) -> list[int]:
+    return a if a == b else sorted({*a, *b})[:FIXED_PAGES]
+
+
 def align(a: Wrapper, b: Wrapper) -> Wrapper:
     """The wrapper that covers both."""
     if [x[0] for x in a] == [x[0] for x in b]:
@@ -153,7 +160,7 @@ def align(a: Wrapper, b: Wrapper) -> Wrapper:
     for kind, a0, a1, b0, b1 in pairs:
         if kind == "equal":
             for x, y in zip(a[a0:a1], b[b0:b1], strict=True):
-                out.append([x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[4] + y[4]])
+                out.append([x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, pages_seen(x[4], y[4])])
         else:
             out += [[x[0], True, *x[2:]] for x in (*a[a0:a1], *b[b0:b1])]
     return fold(out)
@@ -183,10 +190,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def article_slots(wrapper: Wrapper) -> frozenset[str]:
     """Places of the wrapper's slots that hold article text.
 
-    Slots in furniture are left out, and so are texts outside an article that are the same on every page.
+    Slots in furniture are left out, and so are texts outside an article that are the same on every page,
+    if there are three different pages or more.
     """
     slots = {item[0][1:] for item in wrapper if item[0][0] == "#"}
-    fixed = {token[1:] for token, optional, _, text, pages in wrapper if text is not None and pages >= 3 and not optional}
+    fixed = {token[1:] for token, optional, _, text, pages in wrapper if text is not None and len(pages) >= FIXED_PAGES and not optional}
     return frozenset(p for p in slots if not kind_of(p)[1] and (kind_of(p)[0] or p not in fixed))
 
 

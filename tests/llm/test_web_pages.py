@@ -43,6 +43,13 @@ def test_articles_in_furniture_do_not_replace_the_text(furniture):
     assert main_text(f'<body><div class="content"><p>Text</p></div>{other}</body>') == "Text"
 
 
+def test_copies_of_one_page_keep_their_text(spark):
+    page = "<html><body><div><h1>Title</h1><p>Only text</p></div></body></html>"
+    rows = [(k, f"http://a.example/{k}", page) for k in range(5)]
+    found = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert [r.text for r in found] == ["Title\nOnly text"] * 5
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     a, b = (page_wrapper(f"<body><ul>{'<li>x</li>' * n}</ul>{extra}<p>{n}</p></body>") for n, extra in ((2, ""), (3, "<section>new</section>")))
     merged = {item[0]: item[1:4] for item in align(a, b)}
