@@ -1,5 +1,6 @@
 import random
 
+from ergflow.llm import near_duplicates as near_duplicates_module
 from ergflow.llm.near_duplicates import near_duplicates
 
 DDL = "doc_id bigint, text string, members string"
@@ -48,3 +49,11 @@ def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(spark.createDataFrame([], DDL)).count() == 0
     found = near_duplicates(spark.createDataFrame([(None, "a b c", ""), (2, "a b c", ""), (2, "a b c", "")], DDL)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (2, 2, True), (2, 2, True)]
+
+
+def test_members_of_a_bucket_are_compared_without_a_centre(spark, monkeypatch):
+    first_search = near_duplicates_module.candidate_pairs
+    monkeypatch.setattr(near_duplicates_module, "candidate_pairs", lambda *a: first_search(*a).limit(0))
+    rows = list(enumerate(made_up_texts()))
+    found = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in rows], DDL)).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected_components(rows)
