@@ -7,6 +7,7 @@ however long a batch or a document is (a piece always holds whole documents).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,6 +58,11 @@ def text_pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[in
         row = end
 
 
+def set_key(shingles: np.ndarray) -> bytes | None:
+    """A key that sets of the same sorted hashes share; none for the empty set."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
 class WordHasher:
     """Hashes of the white-space separated words of a piece, ASCII letters in lower case."""
 

@@ -19,7 +19,6 @@ No bucket, group or candidate list is capped.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergflow.llm.hashing import U64, WordHasher, mix, text_pieces
+from ergflow.llm.hashing import U64, WordHasher, mix, set_key, text_pieces
 from ergflow.operators.graph import connected_components
 from ergflow.session import checkpoint_root
 from ergflow.sources.tables import read_table
@@ -68,10 +67,6 @@ def bands_of(shingles: list[np.ndarray]) -> np.ndarray:
     return mix((groups * factors).sum(axis=2, dtype=U64) + np.arange(BANDS, dtype=U64)).view(np.int64)
 
 
-def set_key(shingles: np.ndarray) -> bytes | None:
-    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
-
-
 def sketches(docs: DataFrame, width: int) -> DataFrame:
     """Per document its number of shingles, a key of its shingle set and its bands."""
 
