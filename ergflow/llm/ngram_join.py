@@ -5,14 +5,15 @@
 2. Two sets with a likeness of p percent share at least p percent of the larger one. So they also share one
    of the few rarest n-grams of each, and only those columns of the documents' matrix are dealt out.
    Passages that many documents repeat are common, and so hardly ever among them.
-3. Documents with equal sets count as one. Those that share a column meet its smallest id, and then
-   what is still unconnected meets all others, both as blocked products on the full sets.
+3. Documents with equal sets count as one. Those of like size that share a column meet one of them, and
+   then what is still unconnected meets all others, both as blocked products on the full sets.
 
 The result is exact but for two n-grams having the same 64-bit hash.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,8 +90,16 @@ def ngram_join(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
         .checkpoint()  # fixes the numbers
     )
     entries = classes.select(F.explode("rarest").alias("bucket"), "class_id", "n_shingles")
-    columns = entries.groupBy("bucket").agg(F.min("class_id").alias("group"), F.count(F.lit(1)).alias("members"))
-    buckets = entries.join(columns.where("members > 1"), "bucket").drop("members").checkpoint()
+    shared = entries.join(entries.groupBy("bucket").count().where("count > 1").drop("count"), "bucket")
+    # Alike sets are at most one size step apart, so they share the step of the larger one.
+    step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.0001))
+    sized = (
+        shared.withColumn("step", F.explode(F.array(step, step + 1)))
+        .select(F.xxhash64("bucket", "step").alias("bucket"), "class_id", "n_shingles")
+        .checkpoint()
+    )
+    columns = sized.groupBy("bucket").agg(F.min("class_id").alias("group"), F.count(F.lit(1)).alias("members"))
+    buckets = sized.join(columns.where("members > 1"), "bucket").drop("members").checkpoint()
     members = buckets.select("group", "class_id", "n_shingles").distinct().checkpoint()
     involved = classes.join(members.select("class_id").distinct(), "class_id", "left_semi").select("class_id", "set_key", "doc_id")
     sets = class_sets(docs, involved, width).checkpoint()
