@@ -5,8 +5,9 @@
 2. Two sets with a likeness of p percent share at least p percent of the larger one. So they also share one
    of the few rarest n-grams of each, and only those columns of the documents' matrix are dealt out.
    Passages that many documents repeat are common, and so hardly ever among them.
-3. Documents with equal sets count as one. Those of like size that share a column meet one of them, and
-   then what is still unconnected meets all others, both as blocked products on the full sets.
+3. Documents with equal sets count as one. Those of like size that share a column form a group. Sketches of a few
+   bytes rule out most of its pairs; the others are compared by blocked products of the full sets. In a group
+   too large for one block, all meet one of them first, and then what is still unconnected meets all others.
 
 The result is exact but for two n-grams having the same 64-bit hash.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergflow.llm.hashing import U64, WordHasher, set_key, text_pieces
-from ergflow.llm.set_products import class_sets, product_links, remaining_links
+from ergflow.llm.set_products import BLOCK_SETS, class_sets, possible_members, product_links, remaining_members, sketch
 from ergflow.operators.graph import connected_components
 from ergflow.session import checkpoint_root
 from ergflow.sources.tables import read_table
@@ -49,7 +50,7 @@ def ngram_counts(docs: DataFrame, width: int, bits: int = COUNT_BITS) -> np.ndar
 
 
 def rarest_ngrams(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Per document its number of n-grams, a key of its set, and the rarest ones, of which alike sets share one."""
+    """Per document its number of n-grams, a key and a sketch of its set, and the rarest ones, of which alike sets share one."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     shift = U64(64 - int(len(counts)).bit_length() + 1)
 
@@ -64,11 +65,12 @@ def rarest_ngrams(docs: DataFrame, counts: np.ndarray, width: int, percent: int)
                     rare.append(s[np.argsort(table[(s >> shift).astype(np.int64)], kind="stable")[:n]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(sets)), pa.array(map(len, sets), pa.int64()),
-                     pa.array(map(set_key, sets), pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_key", "rarest"],
+                     pa.array(map(set_key, sets), pa.binary()), pa.array(rare, pa.list_(pa.int64())),
+                     pa.array(map(sketch, sets), pa.binary())],
+                    ["doc_id", "n_shingles", "set_key", "rarest", "sketch"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_key binary, rarest array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_key binary, rarest array<bigint>, sketch binary")
 
 
 def ngram_join(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -85,7 +87,7 @@ def ngram_join(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     classes = (
         drawn.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rarest").alias("rarest"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rarest").alias("rarest"), F.first("sketch").alias("sketch"))
         .withColumn("class_id", F.monotonically_increasing_id())
         .checkpoint()  # fixes the numbers
     )
@@ -93,20 +95,20 @@ def ngram_join(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     shared = entries.join(entries.groupBy("bucket").count().where("count > 1").drop("count"), "bucket")
     # Alike sets are at most one size step apart, so they share the step of the larger one.
     step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.0001))
-    sized = (
-        shared.withColumn("step", F.explode(F.array(step, step + 1)))
-        .select(F.xxhash64("bucket", "step").alias("bucket"), "class_id", "n_shingles")
-        .checkpoint()
-    )
-    columns = sized.groupBy("bucket").agg(F.min("class_id").alias("group"), F.count(F.lit(1)).alias("members"))
-    buckets = sized.join(columns.where("members > 1"), "bucket").drop("members").checkpoint()
-    members = buckets.select("group", "class_id", "n_shingles").distinct().checkpoint()
+    sized = shared.withColumn("step", F.explode(F.array(step, step + 1))).drop("n_shingles").checkpoint()
+    columns = sized.groupBy("bucket", "step").agg(F.min("class_id").alias("group"), F.count(F.lit(1)).alias("members"))
+    members = sized.join(columns.where("members > 1"), ["bucket", "step"]).select("group", "class_id").distinct()
+    members = possible_members(members.join(classes.select("class_id", "n_shingles", "sketch"), "class_id"), percent).checkpoint()
+    # Groups that fit in a block are compared throughout. In larger ones all meet the centre first.
+    large = members.groupBy("group").count().where(F.col("count") > BLOCK_SETS).drop("count")
+    members = members.join(large.withColumn("large", F.lit(True)), "group", "left").withColumn(
+        "picked", F.col("large").isNull() | (F.col("class_id") == F.col("group"))
+    ).checkpoint()
     involved = classes.join(members.select("class_id").distinct(), "class_id", "left_semi").select("class_id", "set_key", "doc_id")
     sets = class_sets(docs, involved, width).checkpoint()
-    links = product_links(members.where("class_id = group"), members, sets, percent)
-    components = connected_components(links, "a", "b")
-    rest = remaining_links(buckets.drop("group"), components, sets, percent)
-    components = connected_components(rest.union(components), "a", "b")
+    components = connected_components(product_links(members, sets, percent), "a", "b")
+    rest = remaining_members(members.where("large").withColumnRenamed("group", "bucket"), components).checkpoint()
+    components = connected_components(product_links(rest, sets, percent).union(components), "a", "b")
     labels = classes.join(components, F.col("class_id") == F.col("node"), "left").select(
         "set_key", "doc_id", F.coalesce("component", "class_id").alias("component")
     )

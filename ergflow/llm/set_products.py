@@ -12,13 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ergflow.llm.hashing import WordHasher, set_key, text_pieces
 
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 20
 CELLS = 1 << 22  # of a dense part of a block
+SKETCH_BITS = np.uint64(1024)
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each of ``SKETCH_BITS`` classes of hashes, on if the set holds an odd number of them."""
+    return np.packbits(np.bincount((shingles % SKETCH_BITS).astype(np.int64), minlength=int(SKETCH_BITS)) & 1).tobytes()
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -80,86 +86,104 @@ def class_sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(run, "set_key binary, hashes binary").join(classes, "set_key").select("class_id", "hashes").dropDuplicates(["class_id"])
 
 
-def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    """Per group the number of blocks that its rows need."""
-    need = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    return rows.groupBy("group").agg(F.ceil(need).cast("int").alias(name))
-
+def possible_members(members: DataFrame, percent: int) -> DataFrame:
+    """The ``members(group, class_id, n_shingles, sketch)`` that their sketches don't rule out as alike to another one.
 
-def product_links(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect alike sets of the same group, one from ``left`` and one from ``right``.
+    Sketches of two sets differ in no more bits than the sets do in shingles. Groups too large for one block stay whole.
+    """
 
-    Both hold ``(group, class_id, n_shingles)`` without repeats; ``sets`` holds ``(class_id, hashes)``. Alike
-    are sets whose intersection is at least ``percent`` of their union. Each class is dealt to a block by its hash; every left
-    block meets every right block of its group in a task of its own.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches, 1):
+            ids, sizes = rows["class_id"].to_numpy(), rows["n_shingles"].to_numpy()
+            bits = np.unpackbits(np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1), axis=1).astype(np.float32)
+            ones = bits.sum(axis=1)
+            apart = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
+            possible = (100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+            keep = pa.array(possible.sum(axis=1) > 1)
+            if keep.true_count:
+                yield from rows.select(["group", "class_id", "n_shingles"]).filter(keep).combine_chunks().to_batches()
+
+    sizes = members.groupBy("group").count()
+    small = members.join(sizes.where(F.col("count") <= BLOCK_SETS), "group").select("group", "class_id", "n_shingles", "sketch")
+    large = members.join(sizes.where(F.col("count") > BLOCK_SETS), "group").select("group", "class_id", "n_shingles")
+    return small.repartition("group").sortWithinPartitions("group").mapInArrow(run, "group bigint, class_id bigint, n_shingles bigint").union(large)
+
+
+def product_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect alike sets of the same group.
+
+    ``members`` holds ``(group, class_id, n_shingles, picked)`` without repeats: every member meets the picked
+    ones. ``sets`` holds ``(class_id, hashes)``. Alike are sets whose intersection is at least ``percent`` of their
+    union. Members go to blocks by their hash, and each pair of blocks is a task of its own.
     """
-    blocks = _blocks(left, "left_blocks").join(_blocks(right, "right_blocks"), "group")
+    need = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    every = members.groupBy("group").agg(F.ceil(need).cast("int").alias("columns"))
+    picked = members.where("picked").groupBy("group").agg(F.ceil(need).cast("int").alias("rows"))
+    own_row, own_column = (F.pmod(F.xxhash64("class_id"), n).cast("int") for n in ("rows", "columns"))
+
+    def place(row: Column, column: Column, in_row: Column, in_column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), in_row.alias("in_row"), in_column.alias("in_column"))
 
-    def dealt(rows: DataFrame, own: str, other: str, side: int) -> DataFrame:
-        return rows.join(blocks, "group").select(
-            "group", "class_id", F.lit(side).alias("side"),
-            F.pmod(F.xxhash64("class_id"), f"{own}_blocks").cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other),
-        )
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: place(r, own_column, F.col("picked") & (r == own_row), F.lit(True)))
+    along = F.transform(
+        F.filter(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: F.col("picked") & (c != own_column)),
+        lambda c: place(own_row, c, F.lit(True), F.lit(False)),
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sides, hashes in _runs(batches):
-            members = [np.frombuffer(h, np.uint64) for h in hashes]
-            x, y = np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)
+        for rows in _runs(batches, 3):
+            ids, sets = rows["class_id"].to_numpy(), [np.frombuffer(h, np.uint64) for h in rows["hashes"].to_pylist()]
+            x, y = (np.flatnonzero(rows[side].to_numpy()) for side in ("in_row", "in_column"))
             if not len(x) or not len(y):
                 continue
-            size = np.array(list(map(len, members)))
-            common = overlaps([members[i] for i in x], [members[i] for i in y])
+            size = np.array(list(map(len, sets)))
+            common = overlaps([sets[i] for i in x], [sets[i] for i in y])
             alike = 100 * common >= percent * (size[x][:, None] + size[y][None, :] - common)
             a, b = forest(ids[x], ids[y], alike)
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    block = ["group", "left", "right"]
+    block = ["group", "row", "column"]
     return (
-        dealt(left, "left", "right", 0)
-        .unionByName(dealt(right, "right", "left", 1))
+        members.join(every, "group")
+        .join(picked, "group")
+        .select("group", "class_id", F.explode(F.concat(down, along)).alias("place"))
+        .select("group", "place.*", "class_id")
         .join(sets, "class_id")
+        .select(*block, "class_id", "in_row", "in_column", "hashes")
         .repartition(*block)
         .sortWithinPartitions(*block)
-        .select(*block, "class_id", "side", "hashes")
         .mapInArrow(run, "a bigint, b bigint")
         .distinct()
     )
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """Ids, sides and hashes of each run of rows that are equal in the first three columns."""
+def _runs(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
+    """The rows of each run that is equal in the first columns."""
     held: list[pa.RecordBatch] = []
     last = None
-
-    def whole() -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        table = pa.Table.from_batches(held)
-        return table["class_id"].to_numpy(), table["side"].to_numpy(), table["hashes"].to_pylist()
-
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(3)], axis=1)
+        keys = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(n_keys)], axis=1)
         starts = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
         for a, b in zip(starts[:-1], starts[1:], strict=True):
             key = tuple(keys[a])
             if held and key != last:
-                yield whole()
+                yield pa.Table.from_batches(held)
                 held.clear()
             last = key
             held.append(batch.slice(a, b - a))
     if held:
-        yield whole()
+        yield pa.Table.from_batches(held)
 
 
-def remaining_links(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between alike sets that share a bucket and are still in different components.
+def remaining_members(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """What is left to compare in ``buckets(bucket, class_id, n_shingles)``, as ``(group, class_id, n_shingles, picked)``.
 
-    ``buckets`` holds ``(bucket, class_id, n_shingles)`` and ``components`` ``(node, component)``; a class without
-    a row there is a component of its own. Within a bucket's largest component nothing is left to find, so
-    only the members outside it meet all members. Buckets with the same largest component are
-    worked out together. ``sets`` holds ``(class_id, hashes)``.
+    ``components`` holds ``(node, component)``; a class without a row there is a component of its own. Within a bucket's largest
+    component nothing is left to find. So the members outside it are picked, to meet all members. Buckets with the
+    same largest component are worked out as one group.
     """
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     sized = components.join(sizes, "component").withColumnRenamed("node", "class_id")
@@ -173,6 +197,4 @@ def remaining_links(buckets: DataFrame, components: DataFrame, sets: DataFrame,
         .where("low != high")
         .select("bucket", F.col("largest.component").alias("group"))
     )
-    right = rows.join(mixed, "bucket").select("group", "class_id", "n_shingles", "component").distinct().checkpoint()
-    left = right.where("component != group")
-    return product_links(left, right, sets, percent)
+    return rows.join(mixed, "bucket").select("group", "class_id", "n_shingles", (F.col("component") != F.col("group")).alias("picked")).distinct()
