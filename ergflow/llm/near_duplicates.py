@@ -8,10 +8,10 @@
 3. A bucket of n classes gives at most 2n candidate pairs, not n**2: a star around the member
    whose buckets are fullest (the text that the others were copied from shares most with
    them) and one around the member whose buckets are emptiest.
-4. Every candidate pair is confirmed on the full shingle sets, and confirmed links are followed
-   to connected components.
-5. Two edits of a text can be alike while neither is alike enough to a centre. So members of a bucket
-   that are still in different components are compared too, except pairs that their rare shingles rule out.
+4. Every candidate is confirmed on the full shingle sets, and confirmed links are followed to connected
+   components.
+5. Two edits of a text can be alike while neither is alike enough to a centre. So the members of a bucket
+   outside its largest component are compared with all its members, in blocks of bounded size.
 
 Two classes with a likeness of 0.75 miss all 32 shared buckets about once in 200,000 pairs.
 No bucket, group or candidate list is capped.
@@ -23,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergflow.llm.hashing import U64, WordHasher, mix, set_key, text_pieces
+from ergflow.llm.set_products import class_sets, product_links, remaining_members, smallest_ids
 from ergflow.operators.graph import connected_components
 from ergflow.session import checkpoint_root
 from ergflow.sources.tables import read_table
@@ -97,7 +98,7 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Star-shaped candidate pairs ``(a, b)`` of classes that share a bucket.
+    """Stars ``(group, class_id, n_shingles, picked)``: classes that share a bucket with a centre, and the centre, picked.
 
     Pairs whose set sizes alone rule out the likeness are left out.
     """
@@ -106,123 +107,17 @@ def candidate_pairs(shared: DataFrame, percent: int) -> DataFrame:
         "band", F.struct("fullness", "class_id", "n_shingles").alias("member")
     )
     centres = ranked.groupBy("band").agg(F.max("member").alias("hub"), F.min("member").alias("tail"))
-    return (
+    rays = (
         shared.join(centres, "band")
         .select("class_id", "n_shingles", F.explode(F.array("hub", "tail")).alias("centre"))
         .where("class_id != centre.class_id")
         .where(
             F.least("n_shingles", "centre.n_shingles") * 100 >= F.greatest("n_shingles", "centre.n_shingles") * percent
         )
-        .select(F.least("class_id", "centre.class_id").alias("a"), F.greatest("class_id", "centre.class_id").alias("b"))
-        .distinct()
-    )
-
-
-def rare_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """``(keys, n)``: how many shingles are in just these one to three of the ``texts(doc_id, text)``.
-
-    Keys are hashes of the shingle sets. Shingles go by half of their hash; two that pass for one
-    seem less rare, never rarer.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            for _, data, offsets in text_pieces(batch.column(1)):
-                sets = hasher.shingles(data, offsets, width)
-                halves = [(s >> U64(32)).astype(np.uint32).view(np.int32) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(map(set_key, sets), pa.binary()), pa.array(halves, pa.list_(pa.int32()))], ["set_key", "halves"]
-                )
-
-    rows = texts.select("doc_id", "text").mapInArrow(run, "set_key binary, halves array<int>")
-    low, high = F.min("key"), F.max("key")
-    middle = F.bit_xor("key").bitwiseXOR(low).bitwiseXOR(high)  # of three keys, the one that is neither
-    return (
-        rows.select(F.xxhash64("set_key").alias("key"), F.explode("halves").alias("half"))
-        .groupBy("half")
-        .agg(F.count(F.lit(1)).alias("texts"), low.alias("low"), high.alias("high"), middle.alias("middle"))
-        .where("texts <= 3")
-        .select(F.array_distinct(F.when(F.col("texts") == 3, F.array("low", "middle", "high")).otherwise(F.array("low", "high"))).alias("keys"))
-        .groupBy("keys")
-        .agg(F.count(F.lit(1)).alias("n"))
     )
-
-
-def remaining_pairs(shared: DataFrame, classes: DataFrame, labels: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b, component_a, component_b)`` in different components that can still be alike.
-
-    Within a bucket's largest component nothing is left to find, so one of two members is outside it.
-    Two texts share at most the rare shingles listed for both and the lesser number of their other ones.
-    """
-    sized = labels.join(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").withColumnRenamed("node", "class_id")
-    rows = shared.join(sized, "class_id", "left").select(
-        "band", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("component"), F.coalesce("size", F.lit(0)).alias("size")
-    )
-    mixed = (
-        rows.groupBy("band")
-        .agg(F.max(F.struct("size", "component")).alias("largest"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .select("band", F.col("largest.component").alias("largest"))
-    )
-    members = rows.join(mixed, "band").drop("size").checkpoint()
-    known = members.select("class_id", "n_shingles", "component").distinct()
-    rare = rare_shingles(docs.join(known.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), width).checkpoint()
-    counts = rare.select(F.explode("keys").alias("key"), "n").groupBy("key").agg(F.sum("n").alias("rare"))
-    known = (
-        known.join(classes.select("class_id", F.xxhash64("set_key").alias("key")), "class_id")
-        .join(counts, "key", "left")
-        .select("key", F.struct("class_id", "component", "n_shingles", (F.col("n_shingles") - F.coalesce("rare", F.lit(0))).alias("others")).alias("text"))
-        .checkpoint()
-    )
-
-    def can_be_alike(listed: Column) -> Column:
-        common = F.least("x.others", "y.others") + listed
-        return (F.col("x.component") != F.col("y.component")) & (common * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent)
-
-    listed = (
-        rare.where("size(keys) > 1")
-        .select("n", F.explode(F.array(*[F.struct(F.get("keys", F.lit(i)).alias("p"), F.get("keys", F.lit(j)).alias("q")) for i, j in ((0, 1), (0, 2), (1, 2))])).alias("pair"))
-        .where("pair.p is not null and pair.q is not null")
-        .groupBy(F.least("pair.p", "pair.q").alias("p"), F.greatest("pair.p", "pair.q").alias("q"))
-        .agg(F.sum("n").alias("n"))
-        .join(known.toDF("p", "x"), "p")
-        .join(known.toDF("q", "y"), "q")
-        .where(can_be_alike(F.col("n")))
-    )
-    members = members.select("band", "class_id", "largest").join(known.select("text.class_id", "text"), "class_id").where(
-        F.col("text.others") * 100 >= F.col("text.n_shingles") * percent
-    ).select("band", "largest", "text").checkpoint()
-    outside = members.where("text.component != largest").select("band", F.col("text").alias("x"))
-    unlisted = outside.join(members.select(F.col("band").alias("bucket"), F.col("text").alias("y")), (F.col("band") == F.col("bucket")) & can_be_alike(F.lit(0)))
-    return (
-        listed.select("x", "y").union(unlisted.select("x", "y"))
-        .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-        .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"), F.col("x.component").alias("component_a"), F.col("y.component").alias("component_b"))
-        .distinct()
-    )
-
-
-def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap by at least ``percent`` of their union."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            left, right = (
-                (s for _, data, offsets in text_pieces(batch.column(k)) for s in hasher.shingles(data, offsets, width))
-                for k in (2, 3)
-            )
-            keep = []
-            for x, y in zip(left, right, strict=True):
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(involved, "doc_id", "left_semi").checkpoint()
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+    ray = F.struct("class_id", "n_shingles", F.lit(False).alias("picked"))
+    middle = F.struct("centre.class_id", "centre.n_shingles", F.lit(True).alias("picked"))
+    return rays.select(F.col("centre.class_id").alias("group"), F.explode(F.array(ray, middle)).alias("member")).distinct().select("group", "member.*")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -239,21 +134,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     classes = (
         drawn.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-        .checkpoint()
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        .withColumn("class_id", F.monotonically_increasing_id())
+        .checkpoint()  # fixes the numbers
     )
     shared = shared_buckets(classes).checkpoint()
-    pairs = candidate_pairs(shared, percent).checkpoint()
-    labels = connected_components(confirmed_links(pairs, docs, width, percent), "a", "b")
-    rest = remaining_pairs(shared, classes, labels, docs, width, percent).checkpoint()
-    links = confirmed_links(rest.select("a", "b"), docs, width, percent).join(rest, ["a", "b"])
-    merged = connected_components(links, "component_a", "component_b").toDF("first_component", "merged")
-    groups = (
-        classes.join(labels, F.col("class_id") == F.col("node"), "left")
-        .select("set_key", F.coalesce("component", "class_id").alias("first_component"))
-        .join(merged, "first_component", "left")
-        .select("set_key", F.coalesce("merged", "first_component").alias("component_id"))
-    )
+    stars = candidate_pairs(shared, percent).checkpoint()
+    involved = classes.join(shared.select("class_id").distinct(), "class_id", "left_semi").select("class_id", "set_key", "doc_id")
+    sets = class_sets(docs, involved, width).checkpoint()
+    components = connected_components(product_links(stars, sets, percent), "a", "b")
+    rest = remaining_members(shared.withColumnRenamed("band", "bucket"), components).checkpoint()
+    components = connected_components(product_links(rest, sets, percent).union(components), "a", "b")
+    groups = smallest_ids(classes, components)
     return (
         drawn.select("doc_id", "n_shingles", "set_key")
         .join(groups, "set_key", "left")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergflow.llm.hashing import U64, WordHasher, set_key, text_pieces
-from ergflow.llm.set_products import BLOCK_SETS, class_sets, possible_members, product_links, remaining_members, sketch
+from ergflow.llm.set_products import BLOCK_SETS, class_sets, possible_members, product_links, remaining_members, sketch, smallest_ids
 from ergflow.operators.graph import connected_components
 from ergflow.session import checkpoint_root
 from ergflow.sources.tables import read_table
@@ -109,13 +109,9 @@ def ngram_join(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     components = connected_components(product_links(members, sets, percent), "a", "b")
     rest = remaining_members(members.where("large").withColumnRenamed("group", "bucket"), components).checkpoint()
     components = connected_components(product_links(rest, sets, percent).union(components), "a", "b")
-    labels = classes.join(components, F.col("class_id") == F.col("node"), "left").select(
-        "set_key", "doc_id", F.coalesce("component", "class_id").alias("component")
-    )
-    smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
         drawn.select("doc_id", "n_shingles", "set_key")
-        .join(labels.join(smallest, "component").select("set_key", "component_id"), "set_key", "left")
+        .join(smallest_ids(classes, components), "set_key", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
     )
 

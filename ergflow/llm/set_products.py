@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ergflow.llm.hashing import WordHasher, set_key, text_pieces
+from ergflow.session import scratch_path
 
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 20
 CELLS = 1 << 22  # of a dense part of a block
@@ -69,8 +70,12 @@ def forest(left_ids: np.ndarray, right_ids: np.ndarray, alike: np.ndarray) -> tu
 def class_sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """``(class_id, hashes)``: the sorted distinct shingle hashes of each class, eight bytes each.
 
-    ``classes`` holds ``(class_id, set_key, doc_id)``, the id being that of one of its ``docs(doc_id, text)``.
+    ``classes`` holds ``(class_id, set_key, doc_id)``, the id being that of one of its ``docs(doc_id, text)``. It is written
+    first: the size of the files tells Spark whether the texts can stay where they are.
     """
+    path = scratch_path(docs.sparkSession, "classes")
+    classes.write.parquet(path)
+    classes = docs.sparkSession.read.parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -198,3 +203,11 @@ def remaining_members(buckets: DataFrame, components: DataFrame) -> DataFrame:
         .select("bucket", F.col("largest.component").alias("group"))
     )
     return rows.join(mixed, "bucket").select("group", "class_id", "n_shingles", (F.col("component") != F.col("group")).alias("picked")).distinct()
+
+
+def smallest_ids(classes: DataFrame, components: DataFrame) -> DataFrame:
+    """``(set_key, component_id)``: per class the smallest document id of its component."""
+    labels = classes.join(components, F.col("class_id") == F.col("node"), "left").select(
+        "set_key", "doc_id", F.coalesce("component", "class_id").alias("component")
+    )
+    return labels.join(labels.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component").select("set_key", "component_id")

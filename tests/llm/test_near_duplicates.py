@@ -57,3 +57,19 @@ def test_members_of_a_bucket_are_compared_without_a_centre(spark, monkeypatch):
     rows = list(enumerate(made_up_texts()))
     found = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in rows], DDL)).collect()
     assert {r.doc_id: r.component_id for r in found} == expected_components(rows)
+
+
+def test_large_group_of_edits_matches_comparison_of_all_pairs(spark):
+    """Made-up edits of one text, many too far from any centre, fill several blocks."""
+    rng = random.Random(8)
+    base, texts = [f"w{k}" for k in range(160)], []
+    for _ in range(700):
+        words = list(base)
+        for _ in range(rng.randint(0, 12)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(30)}"
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    expected = expected_components(rows)
+    assert 10 < len(set(expected.values())) < 600
+    found = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in rows], DDL)).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
