@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
@@ -25,6 +24,7 @@ from ergflow.plans.sql_common import DATE_AS_WRITTEN, LABEL, sql_trim
 from ergflow.session import checkpoint_root, scratch_path
 from ergflow.sources.keyed_table import last_commit, merge_step, read_keyed_table
 from ergflow.sources.partitioned import partition_layout, read_partitioned, write_partitioned
+from ergflow.sources.progress import completed, mark_done
 from ergflow.sources.tables import read_measurements
 
 
@@ -203,17 +203,6 @@ def _arrival_months(m: DataFrame) -> list[str]:
     return sorted(r[0] for r in m.select(_utc_month().alias("m")).distinct().collect())
 
 
-def _completed(spark: SparkSession, marker_dir: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.schema("month string").json(marker_dir).collect()}
-    except AnalysisException:
-        return set()
-
-
-def _mark_done(spark: SparkSession, marker_dir: str, month: str) -> None:
-    spark.range(1, numPartitions=1).select(F.lit(month).alias("month")).write.mode("append").json(marker_dir)
-
-
 def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, output_path: str) -> str:
     """Load measurements month by month of arrival, rewriting only touched date partitions.
 
@@ -225,7 +214,7 @@ def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, outpu
     """
     checkpoint_root(spark)
     root, target = output_path.rstrip("/"), dataset_path(output_path)
-    joined_months, done = _completed(spark, f"{root}/_joined_months"), _completed(spark, f"{root}/_progress")
+    joined_months, done = completed(spark, f"{root}/_joined_months"), completed(spark, f"{root}/_progress")
     # (arrival month, date) pairs: at most months x calendar dates rows, computed once.
     touched = (
         measurements.select(_utc_month().alias("_month"), date_as_written("startTime").alias("date"))
@@ -244,9 +233,9 @@ def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, outpu
                 dates = [r.date for r in touched.where(F.col("_month") == month).select("date").collect()]
                 rows = rows.unionByName(_read_back(spark, target, rows).where(F.col("date").isin(dates)))
             rows.write.mode("overwrite").parquet(joined)
-            _mark_done(spark, f"{root}/_joined_months", month)
+            mark_done(spark, f"{root}/_joined_months", month)
         write_prepared(spark.read.schema(rows.schema).parquet(joined), output_path, overwrite="dynamic")
-        _mark_done(spark, f"{root}/_progress", month)
+        mark_done(spark, f"{root}/_progress", month)
     return target
 
 
@@ -275,7 +264,7 @@ def recover_start_times(spark: SparkSession, measurements: DataFrame, output_pat
     last marker adds nothing. Rows that still have no date go to ``_quarantine`` in the same folder.
     """
     root, target = output_path.rstrip("/"), dataset_path(output_path)
-    steps, aside = _completed(spark, f"{root}/_recovery"), f"{root}/_recovered_dates"
+    steps, aside = completed(spark, f"{root}/_recovery"), f"{root}/_recovered_dates"
     rejected = measurements.where(date_as_written("startTime").isNull()).withColumn("_date", recovered_date("startTime"))
     respelled = rejected.where(F.col("_date").isNotNull()).withColumnsRenamed({"startTime": "_written"})
     rows = (
@@ -288,10 +277,10 @@ def recover_start_times(spark: SparkSession, measurements: DataFrame, output_pat
         dates = rows.select("date").distinct()
         stored = _read_back(spark, target, rows).where(~_is_recovered()).join(dates, "date", "left_semi")
         rows.unionByName(stored).write.mode("overwrite").parquet(aside)
-        _mark_done(spark, f"{root}/_recovery", "joined")
+        mark_done(spark, f"{root}/_recovery", "joined")
     if "placed" not in steps:
         write_prepared(spark.read.schema(rows.schema).parquet(aside), output_path, overwrite="dynamic")
-        _mark_done(spark, f"{root}/_recovery", "placed")
+        mark_done(spark, f"{root}/_recovery", "placed")
     return target
 
 
