@@ -22,7 +22,7 @@ from ergflow.operators.sessions import latest_version
 from ergflow.operators.transforms import DEFAULT_BATCH_BITS
 from ergflow.plans.sql_common import DATE_AS_WRITTEN, LABEL, sql_trim
 from ergflow.session import checkpoint_root, scratch_path
-from ergflow.sources.keyed_table import last_commit, merge_step, read_keyed_table
+from ergflow.sources.keyed_table import finished_steps, merge_step, read_keyed_table
 from ergflow.sources.partitioned import partition_layout, read_partitioned, write_partitioned
 from ergflow.sources.progress import completed, mark_done
 from ergflow.sources.tables import read_measurements
@@ -198,44 +198,49 @@ def _arrived_in(month: str):
     return (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(_month_end_exclusive(month)))
 
 
-def _arrival_months(m: DataFrame) -> list[str]:
-    """Distinct arrival months in order; the calendar bounds their number."""
-    return sorted(r[0] for r in m.select(_utc_month().alias("m")).distinct().collect())
+def _new_arrivals(measurements: DataFrame, steps: set[str]) -> list[tuple[str, DataFrame]]:
+    """``(step, rows)`` per arrival month with rows later than all ``steps`` so far, in order.
+
+    A step is named for the latest arrival it holds, so a load in the middle of a month is followed by one of the
+    month's other rows. The calendar bounds the number of months.
+    """
+    if steps:
+        measurements = measurements.where(F.col("ingest_ts") > F.timestamp_micros(F.lit(int(max(steps)))))
+    last = F.max(F.unix_micros("ingest_ts")).alias("last")
+    months = measurements.groupBy(_utc_month().alias("month")).agg(last).orderBy("month").collect()
+    return [(f"{row['last']:020d}", measurements.where(_arrived_in(row["month"]))) for row in months]
 
 
 def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, output_path: str) -> str:
     """Load measurements month by month of arrival, rewriting only touched date partitions.
 
-    For each arrival month, in order, the month's prepared rows join those already stored under
+    For each arrival month, in order, the month's new rows are prepared and join those already stored under
     the same dates; every other date keeps its files and is not read. The joined rows are first
     written aside, then put in place with dynamic partition overwrite. A marker after either
-    step lets a restarted run go on from there without adding a month twice. Row ids carry the
-    month's batch number, so they stay unique across months.
+    step lets a restarted run go on from there without adding rows twice. Later runs load what arrived since. Row ids
+    carry the number of the load, so they stay unique for about a thousand loads.
     """
     checkpoint_root(spark)
     root, target = output_path.rstrip("/"), dataset_path(output_path)
-    joined_months, done = completed(spark, f"{root}/_joined_months"), completed(spark, f"{root}/_progress")
-    # (arrival month, date) pairs: at most months x calendar dates rows, computed once.
-    touched = (
-        measurements.select(_utc_month().alias("_month"), date_as_written("startTime").alias("date"))
-        .where(F.year("date") >= 2019)
-        .distinct()
-        .checkpoint()
-    )
-    months = sorted(r[0] for r in touched.select("_month").distinct().collect())
-    for batch, month in enumerate(months):
-        if month in done:
-            continue
-        rows = prepare_measurements(measurements.where(_arrived_in(month)), keep_key=False, id_batch=batch)
-        joined = f"{root}/_joined/{month}"
-        if month not in joined_months:
-            if batch > 0:
-                dates = [r.date for r in touched.where(F.col("_month") == month).select("date").collect()]
-                rows = rows.unionByName(_read_back(spark, target, rows).where(F.col("date").isin(dates)))
-            rows.write.mode("overwrite").parquet(joined)
-            mark_done(spark, f"{root}/_joined_months", month)
-        write_prepared(spark.read.schema(rows.schema).parquet(joined), output_path, overwrite="dynamic")
-        mark_done(spark, f"{root}/_progress", month)
+    schema = prepare_measurements(measurements, keep_key=False).schema
+
+    def place(step: str) -> None:
+        write_prepared(spark.read.schema(schema).parquet(f"{root}/_joined/{step}"), output_path, overwrite="dynamic")
+        mark_done(spark, f"{root}/_progress", step)
+
+    done = completed(spark, f"{root}/_progress")
+    for step in completed(spark, f"{root}/_ready") - done:  # stopped before it was in place
+        place(step)
+        done.add(step)
+    for step, arrived in _new_arrivals(measurements, done):
+        rows = prepare_measurements(arrived, keep_key=False, id_batch=len(done))
+        if done:
+            dates = [r.date for r in rows.select("date").distinct().collect()]
+            rows = rows.unionByName(_read_back(spark, target, rows).where(F.col("date").isin(dates)))
+        rows.write.mode("overwrite").parquet(f"{root}/_joined/{step}")
+        mark_done(spark, f"{root}/_ready", step)
+        place(step)
+        done.add(step)
     return target
 
 
@@ -307,16 +312,12 @@ FROM d WHERE year(date) >= 2019"""
 def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root: str, key: str = "measurement_id") -> None:
     """Merge arrival months, in order, into a curated table keyed by ``key``.
 
-    Each month's latest row per key replaces the current row when it arrived later. A month is
-    one step of the table, numbered by the calendar; a restarted run continues after the last
-    committed one, so no month is applied twice.
+    Each month's latest row per key replaces the current row when it arrived later. A restarted run continues after the
+    last month merged, so none is applied twice. Later runs merge what arrived since.
     """
     checkpoint_root(spark)
-    commit = last_commit(spark, root)
-    for month in _arrival_months(measurements):
-        step = int(month.replace("-", ""))
-        if commit is None or step > commit.step:
-            merge_step(latest_version(measurements.where(_arrived_in(month)), key), root, key, "ingest_ts", step)
+    for step, arrived in _new_arrivals(measurements, finished_steps(spark, root)):
+        merge_step(latest_version(arrived, key), root, key, "ingest_ts", step)
 
 
 def upsert_latest_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:

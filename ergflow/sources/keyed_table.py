@@ -1,64 +1,58 @@
-"""Parquet tables with one row per key, changed in numbered steps.
+"""Parquet datasets with one row per key, partitioned by a hash of the key.
 
-Rows are spread over hash buckets of the key. A step reads and rewrites only the buckets that its
-keys fall into, in a folder of its own, and then commits one record naming, for every bucket, the
-step that holds it. A step stopped before its commit leaves the table as it was and can be
-repeated under the same number. Folders of earlier steps stay, so that running readers keep theirs.
+New rows are merged with those of the partitions that their keys fall into, and written aside. Then they replace these
+partitions by Spark's dynamic partition overwrite; the others keep their files. A marker after either part lets a
+stopped merge go on from there.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ergflow.operators.sessions import latest_version
+from ergflow.sources.partitioned import write_partitioned
+from ergflow.sources.progress import completed, mark_done, read_existing
 
-BUCKET = "_bucket"
-COMMIT_SCHEMA = "step long, holders array<long>"
-NOT_HELD = -1
+BUCKET, BUCKETS = "key_bucket", 16
 
 
-def last_commit(spark: SparkSession, root: str, before: int | None = None) -> Row | None:
-    """The newest commit (``step``, ``holders``), or the newest one of a step below ``before``."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
-    except AnalysisException:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("step") < before)
-    return commits.orderBy(F.desc("step")).first()
+def read_keyed_table(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """The rows of the table; none before the first merge."""
+    rows = read_existing(spark, [f"{root}/rows"], schema=schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop(BUCKET)
 
 
-def _read_buckets(spark: SparkSession, root: str, holders: dict[int, int], schema: StructType | str) -> DataFrame:
-    paths = [f"{root}/step={step}/{BUCKET}={bucket}" for bucket, step in holders.items() if step != NOT_HELD]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+def _place(spark: SparkSession, root: str, step: str) -> None:
+    write_partitioned(spark.read.parquet(f"{root}/_merged/{step}"), f"{root}/rows", [BUCKET], overwrite="dynamic", rebalance=True)
+    mark_done(spark, f"{root}/_placed", step)
 
 
-def read_keyed_table(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """The table as of its newest commit; empty before the first."""
-    commit = last_commit(spark, root)
-    return _read_buckets(spark, root, dict(enumerate(commit.holders)) if commit else {}, schema)
+def finished_steps(spark: SparkSession, root: str) -> set[str]:
+    """Names of the merges done so far, after finishing one that was stopped halfway."""
+    placed = completed(spark, f"{root}/_placed")
+    for step in completed(spark, f"{root}/_ready") - placed:
+        _place(spark, root, step)
+        placed.add(step)
+    return placed
 
 
-def merge_step(incoming: DataFrame, root: str, key: str, order: str, step: int, buckets: int = 16) -> None:
+def merge_step(incoming: DataFrame, root: str, key: str, order: str, step: int | str) -> None:
     """Merge rows into the table: of each ``key``, the row with the greatest ``order`` value stays.
 
-    ``buckets`` counts for the first step only; later ones keep the table's number. Large buckets
-    are written by several tasks.
+    A ``step`` that was merged before is left out. Large partitions are written by several tasks.
     """
-    spark = incoming.sparkSession
-    commit = last_commit(spark, root, before=step)
-    holders = list(commit.holders) if commit else [NOT_HELD] * buckets
-    bucket = F.pmod(F.xxhash64(key), F.lit(len(holders))).cast("int")
-    incoming = incoming.persist()
-    touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
-    current = _read_buckets(spark, root, {b: holders[b] for b in touched}, incoming.schema)
-    merged = latest_version(current.unionByName(incoming), key, order).withColumn(BUCKET, bucket)
-    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{root}/step={step}")
+    spark, step = incoming.sparkSession, str(step)
+    if step in finished_steps(spark, root):
+        return
+    incoming = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")).persist()
+    stored = read_existing(spark, [f"{root}/rows"], schema=incoming.schema)
+    rows = incoming
+    if stored is not None:
+        touched = [row[BUCKET] for row in incoming.select(BUCKET).distinct().collect()]
+        rows = stored.where(F.col(BUCKET).isin(touched)).unionByName(incoming)
+    latest_version(rows, key, order).write.mode("overwrite").parquet(f"{root}/_merged/{step}")
     incoming.unpersist()
-    for b in touched:
-        holders[b] = step
-    commit = spark.range(1, numPartitions=1).select(F.lit(step).alias("step"), F.lit(holders).alias("holders"))
-    commit.write.mode("append").json(f"{root}/_commits")
+    mark_done(spark, f"{root}/_ready", step)
+    _place(spark, root, step)

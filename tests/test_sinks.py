@@ -1,6 +1,7 @@
 """Partitioned writes: layout, overwrite modes, pruning and recovery from a failed write."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from ergflow.operators.preparation import prepare_measurements
 from ergflow.operators.sessions import latest_version
 from ergflow.plans import measurement_jobs
 from ergflow.plans.measurement_jobs import _stop_mid_write
-from ergflow.sources.keyed_table import last_commit, merge_step, read_keyed_table
+from ergflow.sources import keyed_table
+from ergflow.sources.keyed_table import merge_step, read_keyed_table
 from ergflow.sources.partitioned import partition_layout, read_partitioned, write_partitioned
 from ergflow.sources.tables import read_measurements
 
@@ -95,8 +97,10 @@ def test_merge_replaces_only_newer_rows(spark, workdir):
 
 def test_merge_rewrites_only_touched_buckets(spark, workdir):
     merge_step(spark.range(1000).selectExpr("id AS k", "1 AS t"), workdir, "k", "t", 0)
+    files = {name: set(os.listdir(f"{workdir}/rows/{name}")) for name in os.listdir(f"{workdir}/rows") if "=" in name}
     merge_step(spark.range(1).selectExpr("id AS k", "2 AS t"), workdir, "k", "t", 1)
-    assert sorted(last_commit(spark, workdir).holders) == [0] * 15 + [1]
+    changed = [name for name, old in files.items() if set(os.listdir(f"{workdir}/rows/{name}")) != old]
+    assert len(files) == 16 and len(changed) == 1
     assert read_keyed_table(spark, workdir, "k long, t int").count() == 1000
 
 
@@ -118,7 +122,7 @@ def _stop_call(monkeypatch, name, number):
     monkeypatch.setattr(measurement_jobs, name, stopped)
 
 
-@pytest.mark.parametrize(("step", "number"), [("write_prepared", 2), ("_mark_done", 3)])
+@pytest.mark.parametrize(("step", "number"), [("write_prepared", 2), ("mark_done", 3)])
 def test_refresh_resumes_after_a_stop(spark, data_root, workdir, monkeypatch, step, number):
     m = _four_months(spark, data_root)
     _stop_call(monkeypatch, step, number)
@@ -139,3 +143,34 @@ def test_upsert_resumes_after_a_stop(spark, data_root, workdir, monkeypatch):
     measurement_jobs.upsert_by_arrival_month(spark, m, workdir)
     got, want = read_keyed_table(spark, workdir, m.schema), latest_version(m)
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_a_later_load_adds_the_rest_of_a_month(spark, data_root, workdir):
+    m = _four_months(spark, data_root)
+    part = m.where("ingest_ts < '2020-05-11'")
+    for load in (part, m):
+        target = measurement_jobs.refresh_by_arrival_month(spark, load, f"{workdir}/dates")
+        measurement_jobs.upsert_by_arrival_month(spark, load, f"{workdir}/keys")
+        want = prepare_measurements(load, keep_key=False)
+        got = spark.read.parquet(target)
+        assert got.count() == want.count() == got.select("exercise_id").distinct().count() > 0
+        assert want.drop("exercise_id").exceptAll(got.select(want.columns).drop("exercise_id")).isEmpty()
+        rows = read_keyed_table(spark, f"{workdir}/keys", m.schema)
+        assert rows.count() == latest_version(load).count() and latest_version(load).exceptAll(rows).isEmpty()
+
+
+def test_merge_finishes_a_replacement_that_was_stopped(spark, workdir, monkeypatch):
+    merge_step(spark.range(100).selectExpr("id AS k", "1 AS t"), workdir, "k", "t", 0)
+
+    def stop(rows, path, *args, **options):
+        shutil.rmtree(f"{path}/key_bucket=3")  # removed, and the new files not yet there
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(keyed_table, "write_partitioned", stop)
+    later = spark.range(50, 150).selectExpr("id AS k", "2 AS t")
+    with pytest.raises(KeyboardInterrupt):
+        merge_step(later, workdir, "k", "t", 1)
+    monkeypatch.undo()
+    merge_step(later, workdir, "k", "t", 1)
+    got = {r.k: r.t for r in read_keyed_table(spark, workdir, "k long, t int").collect()}
+    assert got == {k: 1 if k < 50 else 2 for k in range(150)}
