@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +92,17 @@ def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def _search(docs: DataFrame, windows: DataFrame, last: bool) -> DataFrame:
-    """Add the occurrences of one block of windows to ``hits`` and ``items``; the last search drops the text."""
+def _shipped(spark: SparkSession, windows: DataFrame) -> Broadcast:
+    """The windows of a block, by length, for the tasks to make their search tables from."""
     patterns: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
     for row in windows.toLocalIterator():
         patterns[row["length"]][bytes(row["words"])].add(row["item_id"])
-    shipped = docs.sparkSession.sparkContext.broadcast({k: dict(v) for k, v in patterns.items()})
+    return spark.sparkContext.broadcast({k: dict(v) for k, v in patterns.items()})
+
+
+def _search(docs: DataFrame, windows: DataFrame, last: bool) -> DataFrame:
+    """Add the occurrences of one block of windows to ``hits`` and ``items``; the last search drops the text."""
+    shipped = _shipped(docs.sparkSession, windows)
     names = ["doc_id", *["text"] * (not last), "n_words", "hits", "items"]
     spans = pa.list_(pa.list_(pa.int64()))
 
@@ -122,6 +128,34 @@ def _search(docs: DataFrame, windows: DataFrame, last: bool) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id bigint, {text}n_words bigint, hits array<array<bigint>>, items array<string>")
 
 
+def _window_blocks(benchmark: DataFrame, width: int, block_bytes: int) -> list[DataFrame]:
+    """The windows of the benchmark texts in blocks of about ``block_bytes``; at least one block."""
+    windows = benchmark_windows(benchmark, width).checkpoint()
+    size = windows.agg(F.sum(F.length("words") + 16)).first()[0] or 0
+    blocks = -(-size // block_bytes) or 1
+    return [windows.where(F.pmod(F.xxhash64("words", "item_id"), F.lit(blocks)) == k) for k in range(blocks)]
+
+
+def drop_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` repeats no passage of ``benchmark(item_id, text)``, with all their columns.
+
+    Every row is judged on its own, whatever its id. Null and empty texts repeat nothing and stay.
+    """
+    checkpoint_root(docs.sparkSession)
+    at = docs.columns.index("text")
+    for windows in _window_blocks(benchmark, width, block_bytes):
+        shipped = _shipped(docs.sparkSession, windows)
+
+        def clean(batches: Iterator[pa.RecordBatch], shipped: Broadcast = shipped) -> Iterator[pa.RecordBatch]:
+            tables = [ShiftTable(length, found) for length, found in shipped.value.items()]
+            for batch in batches:
+                texts = (words_of(t.as_py()) for t in batch.column(at).cast(pa.large_binary()))
+                yield batch.filter(pa.array([not any(next(table.search(words), None) for table in tables) for words in texts], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Benchmark passages in ``docs(doc_id, text)`` from ``benchmark(item_id, text)``; other columns are ignored.
 
@@ -130,17 +164,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     nothing. Items without an id mark words but are not listed; repeated item ids count as one item.
     """
     checkpoint_root(docs.sparkSession)
-    windows = benchmark_windows(benchmark, width).checkpoint()
-    size = windows.agg(F.sum(F.length("words") + 16)).first()[0] or 0
-    blocks = -(-size // block_bytes) or 1
+    blocks = _window_blocks(benchmark, width, block_bytes)
     found = docs.select(
         F.col("doc_id").cast("long"), "text", F.lit(0).cast("long").alias("n_words"),
         F.expr("cast(array() as array<array<bigint>>)").alias("hits"), F.expr("cast(array() as array<string>)").alias("items"),
     )
-    for k in range(blocks):
-        block = windows.where(F.pmod(F.xxhash64("words", "item_id"), F.lit(blocks)) == k)
-        found = _search(found, block, k == blocks - 1)
-        if k < blocks - 1:
+    for k, block in enumerate(blocks):
+        found = _search(found, block, k == len(blocks) - 1)
+        if k < len(blocks) - 1:
             found = found.checkpoint()
     return found
 
