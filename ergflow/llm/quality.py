@@ -158,11 +158,13 @@ def rate_quality(docs: DataFrame, flagged: frozenset[bytes] = frozenset(), keep:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [measures(t.as_py() or b"", flagged) for t in batch.column(1).cast(pa.large_binary())]
-            if sampled := batch.num_columns == 3:
-                marks = batch.column(2).to_pylist()
-            rows = [features(*f) if sampled and marks[k] else None for k, f in enumerate(found)]
-            yield pa.RecordBatch.from_arrays([pa.array([votes(f) for f, _ in found], pa.string()), pa.array(rows, pa.list_(pa.int64()))], ["votes", "features"])
+            marks = batch.column(2).to_pylist() if batch.num_columns == 3 else [False] * batch.num_rows
+            given, rows = [], []
+            for text, chosen in zip(batch.column(1).cast(pa.large_binary()), marks, strict=True):
+                found, words = measures(text.as_py() or b"", flagged)
+                given.append(votes(found))
+                rows.append(features(found, words) if chosen else None)
+            yield pa.RecordBatch.from_arrays([pa.array(given, pa.string()), pa.array(rows, pa.list_(pa.int64()))], ["votes", "features"])
 
     ids = docs.select("doc_id", "text").where(F.trim("text") != "")
     n = ids.count()
