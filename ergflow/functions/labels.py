@@ -50,6 +50,12 @@ def unicode_trim(text: str | Column) -> Column:
     return F.regexp_replace(_col(text), rf"^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$", "")
 
 
+def tag_set(tags: str | Column = "tags") -> Column:
+    """The different tags of a list, folding case and surrounding white space; null without a list."""
+    folded = F.transform(_col(tags), lambda t: F.lower(unicode_trim(t)))
+    return F.array_distinct(F.filter(folded, lambda t: t.isNotNull() & (t != "")))
+
+
 def split_words(text: str | Column) -> Column:
     """Split text on runs of Unicode white space into an array of non-empty pieces."""
     trimmed = unicode_trim(text)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ergflow.functions.calendar import utc_date, year_of
-from ergflow.functions.labels import positive, split_words, unicode_trim, valid_distance
+from ergflow.functions.labels import positive, split_words, tag_set, valid_distance
 from ergflow.operators.calibration import machine_effects
 from ergflow.operators.sessions import bursts, clean_sessions, concurrent_sessions, longest_streaks, with_start_instant
 from ergflow.operators.training_load import fitness_and_fatigue
@@ -327,12 +327,9 @@ FROM s WHERE x IS NOT NULL GROUP BY athlete_id"""
 
 def tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sessions per tag, folding case and surrounding Unicode white space."""
-    tags = F.array_distinct(
-        F.filter(F.transform("tags", lambda t: F.lower(unicode_trim(t))), lambda t: t.isNotNull() & (t != ""))
-    )
     return (
         _clean(spark, tables_dir)
-        .select(F.explode(tags).alias("tag"))
+        .select(F.explode(tag_set()).alias("tag"))
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
