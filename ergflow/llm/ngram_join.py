@@ -1,15 +1,14 @@
 """Similarity join of documents on their word n-grams, by sparse matrix products.
 
-1. One pass counts how common n-grams are, in a table of fixed size: n-grams whose hashes share a cell are
-   counted together. The counts only order the n-grams and never decide a link.
-2. Two sets with a likeness of p percent share at least p percent of the larger one. So they also share one
-   of the few rarest n-grams of each, and only those columns of the documents' matrix are dealt out.
-   Passages that many documents repeat are common, and so hardly ever among them.
-3. Documents with equal sets count as one. Those of like size that share a column form a group. Sketches of a few
-   bytes rule out most of its pairs; the others are compared by blocked products of the full sets. In a group
-   too large for one block, all meet one of them first, and then what is still unconnected meets all others.
-
-The result is exact but for two n-grams having the same 64-bit hash.
+1. The sizes of two sets bound in how many n-grams they can differ and still be alike. All n-grams are dealt by their hash
+   into one part more than that, so alike sets agree on at least one whole part. A part holds about
+   ten n-grams of a set (for 90 percent), so unlike sets hardly ever agree on one, however common their n-grams are.
+2. Documents with equal sets count as one. Those that agree on a part form a group, and are compared by blocked
+   products of the full sets. In a group too large for one block, all meet one of them first, and
+   then what is still unconnected meets all others.
+
+The result is exact but for two n-grams having the same 64-bit hash. Sets without an n-gram in some part
+agree on it too: about one in a thousand parts, whose groups grow with the number of documents of one size.
 """
 
 from __future__ import annotations
@@ -22,55 +21,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergflow.llm.hashing import U64, WordHasher, set_key, text_pieces
-from ergflow.llm.set_products import BLOCK_SETS, class_sets, possible_members, product_links, remaining_members, sketch, smallest_ids
+from ergflow.llm.hashing import U64, WordHasher, mix, set_key, text_pieces
+from ergflow.llm.set_products import BLOCK_SETS, class_sets, product_links, remaining_members, smallest_ids
 from ergflow.operators.graph import connected_components
 from ergflow.session import checkpoint_root
 from ergflow.sources.tables import read_table
 
-COUNT_BITS = 18
 
+def part_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Per set of hashes the keys of its parts; sets that share ``percent`` of their union have a key in common.
 
-def ngram_counts(docs: DataFrame, width: int, bits: int = COUNT_BITS) -> np.ndarray:
-    """How many times the n-grams of each of ``2**bits`` cells occur; a cell holds the hashes with the same first bits."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = WordHasher(), np.zeros(1 << bits, np.int64)
-        for batch in batches:
-            for _, data, offsets in text_pieces(batch.column(0)):
-                hashes = np.concatenate(hasher.shingles(data, offsets, width))
-                counts += np.bincount((hashes >> U64(64 - bits)).astype(np.int64), minlength=1 << bits)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
-
-    rows = docs.select("text").mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << bits, np.int64)
-    counts[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    return counts
-
-
-def rarest_ngrams(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Per document its number of n-grams, a key and a sketch of its set, and the rarest ones, of which alike sets share one."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    shift = U64(64 - int(len(counts)).bit_length() + 1)
+    Sizes go in steps so wide that alike sets are at most one step apart. Each set is dealt for its own step and the
+    next, so two alike ones always share the step of the larger one.
+    """
+    width = math.log(100 / percent) + 0.0001
+    sizes = np.array(list(map(len, sets)), np.int64)
+    hashes = mix(np.concatenate(sets))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    found = []
+    for step in (np.floor(np.log(np.maximum(sizes, 1)) / width) + k for k in (0, 1)):
+        largest = np.exp((step + 1) * width).astype(np.int64) + 1
+        parts = np.where(sizes > 0, 2 * largest * (100 - percent) // (100 + percent) + 1, 0)
+        ends = np.cumsum(parts)
+        number = np.arange(parts.sum()) - np.repeat(ends - parts, parts)
+        sums = np.zeros(len(number), U64)
+        np.add.at(sums, (ends - parts)[owner] + (hashes % parts[owner].astype(U64)).astype(np.int64), mix(hashes))
+        place = np.repeat(step.astype(U64), parts) << U64(32) | number.astype(U64)
+        found.append(np.split(mix(sums + mix(place)).view(np.int64), ends[:-1]))
+    return [np.concatenate(pair) for pair in zip(*found, strict=True)]
+
+
+def summaries(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document its number of n-grams, a key of its set, and the keys of its parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, table = WordHasher(), shared.value
+        hasher = WordHasher()
         for batch in batches:
             for row, data, offsets in text_pieces(batch.column(1)):
                 sets = hasher.shingles(data, offsets, width)
-                rare = []
-                for s in sets:
-                    n = len(s) + percent * len(s) // -100 + 1 if len(s) else 0
-                    rare.append(s[np.argsort(table[(s >> shift).astype(np.int64)], kind="stable")[:n]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(sets)), pa.array(map(len, sets), pa.int64()),
-                     pa.array(map(set_key, sets), pa.binary()), pa.array(rare, pa.list_(pa.int64())),
-                     pa.array(map(sketch, sets), pa.binary())],
-                    ["doc_id", "n_shingles", "set_key", "rarest", "sketch"],
+                     pa.array(map(set_key, sets), pa.binary()), pa.array(part_keys(sets, percent), pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_key", "parts"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_key binary, rarest array<bigint>, sketch binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_key binary, parts array<bigint>")
 
 
 def ngram_join(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -83,22 +78,17 @@ def ngram_join(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    drawn = rarest_ngrams(docs, ngram_counts(docs, width), width, percent).checkpoint()
+    drawn = summaries(docs, width, percent).checkpoint()
     classes = (
         drawn.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rarest").alias("rarest"), F.first("sketch").alias("sketch"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"))
         .withColumn("class_id", F.monotonically_increasing_id())
         .checkpoint()  # fixes the numbers
     )
-    entries = classes.select(F.explode("rarest").alias("bucket"), "class_id", "n_shingles")
-    shared = entries.join(entries.groupBy("bucket").count().where("count > 1").drop("count"), "bucket")
-    # Alike sets are at most one size step apart, so they share the step of the larger one.
-    step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.0001))
-    sized = shared.withColumn("step", F.explode(F.array(step, step + 1))).drop("n_shingles").checkpoint()
-    columns = sized.groupBy("bucket", "step").agg(F.min("class_id").alias("group"), F.count(F.lit(1)).alias("members"))
-    members = sized.join(columns.where("members > 1"), ["bucket", "step"]).select("group", "class_id").distinct()
-    members = possible_members(members.join(classes.select("class_id", "n_shingles", "sketch"), "class_id"), percent).checkpoint()
+    entries = classes.select(F.explode("parts").alias("part"), "class_id", "n_shingles")
+    agreed = entries.groupBy("part").agg(F.min("class_id").alias("group"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = entries.join(agreed, "part").select("group", "class_id", "n_shingles").distinct().checkpoint()
     # Groups that fit in a block are compared throughout. In larger ones all meet the centre first.
     large = members.groupBy("group").count().where(F.col("count") > BLOCK_SETS).drop("count")
     members = members.join(large.withColumn("large", F.lit(True)), "group", "left").withColumn(

@@ -20,12 +20,6 @@ from ergflow.session import scratch_path
 
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 20
 CELLS = 1 << 22  # of a dense part of a block
-SKETCH_BITS = np.uint64(1024)
-
-
-def sketch(shingles: np.ndarray) -> bytes:
-    """A bit for each of ``SKETCH_BITS`` classes of hashes, on if the set holds an odd number of them."""
-    return np.packbits(np.bincount((shingles % SKETCH_BITS).astype(np.int64), minlength=int(SKETCH_BITS)) & 1).tobytes()
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -91,29 +85,6 @@ def class_sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(run, "set_key binary, hashes binary").join(classes, "set_key").select("class_id", "hashes").dropDuplicates(["class_id"])
 
 
-def possible_members(members: DataFrame, percent: int) -> DataFrame:
-    """The ``members(group, class_id, n_shingles, sketch)`` that their sketches don't rule out as alike to another one.
-
-    Sketches of two sets differ in no more bits than the sets do in shingles. Groups too large for one block stay whole.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, 1):
-            ids, sizes = rows["class_id"].to_numpy(), rows["n_shingles"].to_numpy()
-            bits = np.unpackbits(np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1), axis=1).astype(np.float32)
-            ones = bits.sum(axis=1)
-            apart = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
-            possible = (100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes[None, :])
-            keep = pa.array(possible.sum(axis=1) > 1)
-            if keep.true_count:
-                yield from rows.select(["group", "class_id", "n_shingles"]).filter(keep).combine_chunks().to_batches()
-
-    sizes = members.groupBy("group").count()
-    small = members.join(sizes.where(F.col("count") <= BLOCK_SETS), "group").select("group", "class_id", "n_shingles", "sketch")
-    large = members.join(sizes.where(F.col("count") > BLOCK_SETS), "group").select("group", "class_id", "n_shingles")
-    return small.repartition("group").sortWithinPartitions("group").mapInArrow(run, "group bigint, class_id bigint, n_shingles bigint").union(large)
-
-
 def product_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect alike sets of the same group.
 

@@ -3,10 +3,10 @@ import random
 import numpy as np
 import pytest
 
-from ergflow.llm.ngram_join import ngram_join
+from ergflow.llm.ngram_join import ngram_join, part_keys
 from ergflow.llm.set_products import overlaps
 
-DDL = "doc_id bigint, text string, rarest string"
+DDL = "doc_id bigint, text string, parts string"
 
 
 def shingles(text, width):
@@ -66,3 +66,14 @@ def test_overlaps_of_sets():
     sets = [np.unique(rng.integers(0, 5000, n).astype(np.uint64)) for n in (1, 3, 4000, 900, 20)]
     assert overlaps(sets[:2], sets).tolist() == [[len(np.intersect1d(x, y)) for y in sets] for x in sets[:2]]
     assert overlaps(sets, sets).tolist() == [[len(np.intersect1d(x, y)) for y in sets] for x in sets]
+
+
+@pytest.mark.parametrize("percent", [75, 90, 100])
+def test_alike_sets_agree_on_a_part(percent):
+    rng = np.random.default_rng(2)
+    for size in [1, 2, 9, 10, 11, 19, 20, 57, 300, 2000] * 5:
+        union = rng.integers(0, 1 << 62, size).astype(np.uint64)
+        differing = size * (100 - percent) // 100  # the most that is allowed, on either side or on both
+        cut = rng.integers(0, differing + 1)
+        keys = part_keys([np.sort(union[cut:]), np.zeros(0, np.uint64), np.sort(np.r_[union[:cut], union[differing:]])], percent)
+        assert np.intersect1d(keys[0], keys[2]).size and not keys[1].size
