@@ -9,7 +9,6 @@ density is taken off. The highest corrected count decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,6 @@ SLOT_BITS, HASHES = 20, 2
 SAMPLE_PER_LANGUAGE = 2_000
 TYPICAL_SHARE = 0.05  # an n-gram is typical of a language if this share of its texts has it
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes other than lower-case letters separate words.
 LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
@@ -130,7 +128,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             for first, n, grams, rows in _grams(texts):
                 counts = known.counts(grams, rows, n)
                 for text, count in zip(texts[first : first + n], counts, strict=True):
-                    found = bool(known.languages and text and LETTER.search(text))
+                    found = bool(known.languages and text and any(map(str.isalpha, text)))
                     names.append(known.languages[int(count.argmax())] if found else UNKNOWN)
                     scores.append(float(count.max() / max(count.sum(), 1e-9)) if found else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])

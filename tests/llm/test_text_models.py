@@ -1,5 +1,6 @@
 """Language identification and text quality, measured on labels that they did not learn from."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ergflow.llm.language_id import LanguageFilters, document_languages, identify
@@ -15,6 +16,9 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_texts_without_letters_or_filters(spark):
     docs = spark.createDataFrame([(1, None), (2, "12 !?"), (3, ""), (4, "word")], "doc_id bigint, text string")
     assert {(r.lang_pred, r.score) for r in identify(docs, LanguageFilters({})).collect()} == {("und", 0.0)}
+    filters = LanguageFilters({"en": np.frombuffer(b" worword", np.uint32)})
+    docs = docs.union(spark.createDataFrame([(5, "\u00bd \u00b2 \u2167"), (6, "\u00bd a")], docs.schema))  # number signs are no letters
+    assert {r.doc_id for r in identify(docs, filters).collect() if r.lang_pred == "en"} == {4, 6}
 
 
 def test_quality_agrees_with_labels(spark, sf001):
