@@ -110,17 +110,22 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+STATE = f"struct<at:int,spans:array<{SPAN}>>"
+CHUNK = 256
 
 
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Spans of the rule's matches, in code points: text between matches gives each match its place."""
+    """Spans of the rule's matches, in code points: text between matches gives each match its place.
+
+    Matches are added up in chunks, since adding one to an array copies it.
+    """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, rule.pattern).alias("before"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    start = F.expr(f"struct(0 as at, cast(array() as array<{SPAN}>) as spans)")
+    none = F.expr(f"cast(array() as array<{SPAN}>)")
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["before"])
@@ -130,7 +135,16 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         spans = F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.cast(f"array<{SPAN}>").alias("spans"))
 
-    return F.aggregate(parts, start.cast(f"struct<at:int,spans:array<{SPAN}>>"), step, lambda state: state["spans"])
+    def in_chunks(parts: Column) -> Column:
+        def add(states: Column, first: Column) -> Column:
+            start = F.struct(F.element_at(states, -1)["at"].alias("at"), none.alias("spans")).cast(STATE)
+            return F.concat(states, F.array(F.aggregate(F.slice(parts, first, CHUNK), start, step))).cast(f"array<{STATE}>")
+
+        start = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans"))).cast(f"array<{STATE}>")
+        states = F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(CHUNK)), start, add)
+        return F.flatten(F.transform(states, lambda state: state["spans"]))
+
+    return F.transform(F.array(parts), in_chunks)[0]
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + SERVICE_RULES) -> DataFrame:
