@@ -2,7 +2,8 @@
 
 For each ``response`` record two records are built:
 
-- ``conversion``: the page's main text as ``text/plain``;
+- ``conversion``: the page's main text as ``text/plain``. Chunked and compressed bodies are decoded first. Bodies that
+  are no text, or are packed in another way, give an empty conversion, and the metadata says why;
 - ``metadata``: the source's HTTP status and headers, its payload digest, and the id and digest
   of the conversion record.
 
@@ -18,7 +19,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -109,30 +112,71 @@ def write_records(records: DataFrame, folder: str, level: int = 6) -> DataFrame:
     return records.select("headers", "block").mapInArrow(run, "path string, records bigint")
 
 
-def http_parts(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers in lower case and payload of an HTTP response."""
+def http_parts(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers in order with names in lower case, and payload of an HTTP response."""
     head, _, payload = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
-    return status, {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}, payload
+    return status, [(k.strip().lower(), v.strip()) for k, _, v in (x.partition(":") for x in lines)], payload
+
+
+def unchunked(body: bytes) -> bytes:
+    """A chunked body put together; one that the crawler has stored put together stays as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].partition(b";")[0], 16)
+        except ValueError:
+            return b"".join(parts) or body
+        if size <= 0:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + size + 4
+    return b"".join(parts) or body
+
+
+def unpacked(body: bytes) -> bytes:
+    """A gzip or deflate body decompressed as far as it goes; one stored decompressed stays as it is."""
+    for window in (47, -15):  # with a gzip or zlib header, or without any
+        try:
+            return zlib.decompressobj(window).decompress(body)
+        except zlib.error:
+            continue
+    return body
+
+
+def page_of(http: dict[str, str], payload: bytes) -> tuple[str, str]:
+    """``(page, reason)``: the decoded text of a response's payload, or why it has none."""
+    kind, _, parameters = http.get("content-type", "text/html").lower().partition(";")
+    if not re.match(r"\s*($|text/|application/(\w[\w.-]*\+)?(xml|xhtml|json)\b)", kind):
+        return "", f"{kind.strip()} is not text"
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        payload = unchunked(payload)
+    for packing in reversed(re.findall(r"[\w-]+", http.get("content-encoding", "").lower())):
+        if packing in ("gzip", "x-gzip", "deflate"):
+            payload = unpacked(payload)
+        elif packing != "identity":
+            return "", f"content encoding {packing} is not supported"
+    charset = parameters.partition("charset=")[2].split(";")[0].strip(" \"'") or "utf-8"
+    try:
+        return payload.decode(charset, "replace"), ""
+    except LookupError:
+        return payload.decode("utf-8", "replace"), ""
 
 
 def _derived(headers: dict[str, str], block: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     source = headers.get("WARC-Record-ID", "")
     status, http, payload = http_parts(block)
-    charset = http.get("content-type", "").lower().partition("charset=")[2].split(";")[0].strip(" \"'") or "utf-8"
-    try:
-        page = payload.decode(charset, "replace")
-    except LookupError:
-        page = payload.decode("utf-8", "replace")
+    page, reason = page_of(dict(http), payload)
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source)}>" for kind in ("conversion", "metadata")}
     text = main_text(page).encode()
     kept = {k: headers[k] for k in ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID") if k in headers}
-    fields = {
-        "http-status": status, **{f"http-{k}": v for k, v in http.items()},
-        "source-payload-digest": headers.get("WARC-Payload-Digest") or digest(payload),
-        "conversion-id": ids["conversion"], "conversion-digest": digest(text),
-    }
-    about = "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode()
+    fields = [
+        ("http-status", status), *((f"http-{k}", v) for k, v in http),
+        ("source-payload-digest", headers.get("WARC-Payload-Digest") or digest(payload)),
+        ("conversion-id", ids["conversion"]), ("conversion-digest", digest(text)),
+        *([("conversion-empty", reason)] if reason else []),
+    ]
+    about = "".join(f"{k}: {v}\r\n" for k, v in fields).encode()
     for kind, content, data in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", text)):
         yield {
             "WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Refers-To": source, **kept,

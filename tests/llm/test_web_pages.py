@@ -1,5 +1,6 @@
 import gzip
 import io
+import zlib
 
 import pytest
 
@@ -72,3 +73,19 @@ def test_archive_round_trip_and_derivatives(spark, workdir):
     assert len(derived) == 4
     cut = record_bytes(headers, body) + record_bytes(headers, body)[:-20]
     assert len(list(parse_records(io.BytesIO(gzip.decompress(gzip.compress(cut)))))) == 1
+
+
+@pytest.mark.parametrize("headers, body, text, reason", [
+    ("Transfer-Encoding: chunked", b"5;x=1\r\n<p>ab\r\nA\r\nc</p><p>de\r\n0\r\n\r\n", "abc\nde", ""),
+    ("Transfer-Encoding: chunked", b"<p>stored whole</p>\r\n", "stored whole", ""),
+    ("Content-Encoding: gzip", gzip.compress(b"<p>packed</p>"), "packed", ""),
+    ("Content-Encoding: deflate", zlib.compress(b"<p>packed</p>")[2:-4], "packed", ""),
+    ("Content-Encoding: br", b"??", "", "content encoding br is not supported"),
+    ("Content-Type: image/png", b"PNG <p>x</p>", "", "image/png is not text"),
+])
+def test_bodies_as_servers_send_them(spark, headers, body, text, reason):
+    block = f"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n{headers}\r\n\r\n".encode() + body
+    records = spark.createDataFrame([({"WARC-Type": "response"}, bytearray(block))], "headers map<string,string>, block binary")
+    derived = {r.record_type: r.content for r in record_table(derive_records(records)).collect()}
+    assert derived["conversion"] == text and ("conversion-empty: " + reason in derived["metadata"]) == bool(reason)
+    assert "http-set-cookie: a=1\r\nhttp-set-cookie: b=2\r\n" in derived["metadata"]
