@@ -31,23 +31,28 @@ from ergflow.sources.tables import read_table
 def part_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     """Per set of hashes the keys of its parts; sets that share ``percent`` of their union have a key in common.
 
-    Sizes go in steps so wide that alike sets are at most one step apart. Each set is dealt for its own step and the
-    next, so two alike ones always share the step of the larger one.
+    Sizes go in steps so wide that alike sets are at most one step apart. Each set is dealt for its own step, and for the
+    next if that holds sizes alike to its own. So two alike sets always share the step of the larger one.
     """
-    width = math.log(100 / percent) + 0.0001
+    reach = math.log(100 / percent) + 0.0001
+    width = 2 * reach
     sizes = np.array(list(map(len, sets)), np.int64)
     hashes = mix(np.concatenate(sets))
     owner = np.repeat(np.arange(len(sets)), sizes)
-    found = []
-    for step in (np.floor(np.log(np.maximum(sizes, 1)) / width) + k for k in (0, 1)):
+    logs, found = np.log(np.maximum(sizes, 1)), []
+    for ahead in (0, 1):
+        step = np.floor(logs / width) + ahead
+        due = (sizes > 0) & (logs + ahead * reach >= step * width - 1e-9)
+        dealt = due[owner]
         largest = np.exp((step + 1) * width).astype(np.int64) + 1
-        parts = np.where(sizes > 0, 2 * largest * (100 - percent) // (100 + percent) + 1, 0)
+        parts = np.where(due, 2 * largest * (100 - percent) // (100 + percent) + 1, 0)
         ends = np.cumsum(parts)
         number = np.arange(parts.sum()) - np.repeat(ends - parts, parts)
         sums = np.zeros(len(number), U64)
-        np.add.at(sums, (ends - parts)[owner] + (hashes % parts[owner].astype(U64)).astype(np.int64), mix(hashes))
-        place = np.repeat(step.astype(U64), parts) << U64(32) | number.astype(U64)
-        found.append(np.split(mix(sums + mix(place)).view(np.int64), ends[:-1]))
+        place = (ends - parts)[owner[dealt]] + (hashes[dealt] % parts[owner[dealt]].astype(U64)).astype(np.int64)
+        np.add.at(sums, place, mix(hashes[dealt]))
+        label = np.repeat(step.astype(U64), parts) << U64(32) | number.astype(U64)
+        found.append(np.split(mix(sums + mix(label)).view(np.int64), ends[:-1]))
     return [np.concatenate(pair) for pair in zip(*found, strict=True)]
 
 
@@ -86,9 +91,10 @@ def ngram_join(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
         .withColumn("class_id", F.monotonically_increasing_id())
         .checkpoint()  # fixes the numbers
     )
-    entries = classes.select(F.explode("parts").alias("part"), "class_id", "n_shingles")
+    entries = classes.select(F.explode("parts").alias("part"), "class_id")
     agreed = entries.groupBy("part").agg(F.min("class_id").alias("group"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = entries.join(agreed, "part").select("group", "class_id", "n_shingles").distinct().checkpoint()
+    members = entries.join(agreed, "part").select("group", "class_id").distinct()
+    members = members.join(classes.select("class_id", "n_shingles"), "class_id").checkpoint()
     # Groups that fit in a block are compared throughout. In larger ones all meet the centre first.
     large = members.groupBy("group").count().where(F.col("count") > BLOCK_SETS).drop("count")
     members = members.join(large.withColumn("large", F.lit(True)), "group", "left").withColumn(
