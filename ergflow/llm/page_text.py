@@ -39,7 +39,7 @@ REGIONS = frozenset("address article aside blockquote body details dialog div dl
 BLOCKS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
 WORDS = (
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|footer|header|menu|nav|navbar|navigation|newsletter|"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|header|menu|nav|navbar|navigation|newsletter|"
     r"notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 )
 # Whole names only: ``sidebar``, ``site-footer`` and ``related-posts`` are furniture, ``has-sidebar`` and ``comments-open`` tell of a layout.
@@ -48,13 +48,21 @@ FURNITURE_NAMES = re.compile(
     rf"{WORDS}(?:[_-]+(?:{WORDS}|area|articles|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|panel|posts|section|"
     r"signup|slot|thread|title|unit|widgets|wrap|wrapper))*[_-]*(?=$| )"
 )
+# Inline elements whose text may be left out of a block; form controls always are.
+INLINE, CONTROLS = frozenset("a b button em i label select small span strong".split()), frozenset("button label select".split())
 PAGE_TAGS = frozenset("article body html main".split())
 NUMBERS = re.compile(r"[\d<>]+")
 
 
+def names_of(attributes: str) -> str:
+    """The class, id and role names among an element's attributes, in lower case."""
+    return " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m))).lower()
+
+
 def page_blocks(page: str) -> tuple[list[str], list[tuple[int, str]]]:
     """A page's structure tokens, and its text blocks as ``(index of their slot token, text)``."""
     tokens, blocks, text, open_regions = [], [], [], []
+    hidden, depth = "", 0  # the element whose text is left out, and how many of its name are open
 
     def close_block() -> None:
         if words := html.unescape("".join(text)).split():
@@ -65,11 +73,13 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[int, str]]]:
     for match in TOKEN.finditer(page):
         _, end, name, attributes, words = match.groups()
         if words is not None:
-            text.append(words)
+            if not depth:
+                text.append(words)
         elif name and (name := name.lower()) in REGIONS:
             close_block()
+            depth = 0
             if not end:
-                names = " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m))).lower()
+                names = names_of(attributes)
                 open_regions.append(name)
                 tokens.append(f"<{name} {NUMBERS.sub('', names)}".rstrip() + ">")
             elif name in open_regions:  # also closes regions left open inside it
@@ -78,8 +88,14 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[int, str]]]:
                 tokens.append(f"</{name}>")
         elif name in BLOCKS:
             close_block()
+            depth = 0
             if not end:
                 tokens.append(f"<{name}>")
+                hidden, depth = name, int(name[0] != "h" and bool(FURNITURE_NAMES.search(names_of(attributes))))  # headings stay
+        elif depth and name == hidden:
+            depth += -1 if end else 1
+        elif not depth and not end and name in INLINE and (name in CONTROLS or FURNITURE_NAMES.search(names_of(attributes))):
+            hidden, depth = name, 1
         elif name in ("br", "img", "input"):
             text.append(" ")
     close_block()

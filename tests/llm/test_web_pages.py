@@ -89,3 +89,11 @@ def test_bodies_as_servers_send_them(spark, headers, body, text, reason):
     derived = {r.record_type: r.content for r in record_table(derive_records(records)).collect()}
     assert derived["conversion"] == text and ("conversion-empty: " + reason in derived["metadata"]) == bool(reason)
     assert "http-set-cookie: a=1\r\nhttp-set-cookie: b=2\r\n" in derived["metadata"]
+
+
+@pytest.mark.parametrize("other", [
+    "<button>Buy</button>", "<select><option>One<option>Two</select>", "<label>Name <b>here</b></label>", '<span class="ad">Buy <span>now</span> here</span>',
+    '</p><p class="advert">Buy <b>now</b>', '</p><ul><li class="share">Share</li></ul><p>', '</p><div class="disqus_thread"><p>Nice</p></div><p>',
+])
+def test_controls_and_adverts_inside_the_text(other):
+    assert main_text(f"<body><p>Text{other}</p><p>More <span>text</span></p></body>") == "Text\nMore text"
