@@ -198,8 +198,8 @@ def _arrived_in(month: str):
     return (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(_month_end_exclusive(month)))
 
 
-def _new_arrivals(measurements: DataFrame, steps: set[str]) -> list[tuple[str, DataFrame]]:
-    """``(step, rows)`` per arrival month with rows later than all ``steps`` so far, in order.
+def _new_arrivals(measurements: DataFrame, steps: set[str]) -> list[tuple[str, str, DataFrame]]:
+    """``(step, month, rows)`` per arrival month with rows later than all ``steps`` so far, in order.
 
     A step is named for the latest arrival it holds, so a load in the middle of a month is followed by one of the
     month's other rows. The calendar bounds the number of months.
@@ -208,7 +208,7 @@ def _new_arrivals(measurements: DataFrame, steps: set[str]) -> list[tuple[str, D
         measurements = measurements.where(F.col("ingest_ts") > F.timestamp_micros(F.lit(int(max(steps)))))
     last = F.max(F.unix_micros("ingest_ts")).alias("last")
     months = measurements.groupBy(_utc_month().alias("month")).agg(last).orderBy("month").collect()
-    return [(f"{row['last']:020d}", measurements.where(_arrived_in(row["month"]))) for row in months]
+    return [(f"{row['last']:020d}", row["month"], measurements.where(_arrived_in(row["month"]))) for row in months]
 
 
 def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, output_path: str) -> str:
@@ -232,7 +232,7 @@ def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, outpu
     for step in completed(spark, f"{root}/_ready") - done:  # stopped before it was in place
         place(step)
         done.add(step)
-    for step, arrived in _new_arrivals(measurements, done):
+    for step, _, arrived in _new_arrivals(measurements, done):
         rows = prepare_measurements(arrived, keep_key=False, id_batch=len(done))
         if done:
             dates = [r.date for r in rows.select("date").distinct().collect()]
@@ -312,12 +312,13 @@ FROM d WHERE year(date) >= 2019"""
 def upsert_by_arrival_month(spark: SparkSession, measurements: DataFrame, root: str, key: str = "measurement_id") -> None:
     """Merge arrival months, in order, into a curated table keyed by ``key``.
 
-    Each month's latest row per key replaces the current row when it arrived later. A restarted run continues after the
+    Each month's latest row per key replaces the current row when it arrived later. Only the months in which the
+    replaced keys came first are rewritten. A restarted run continues after the
     last month merged, so none is applied twice. Later runs merge what arrived since.
     """
     checkpoint_root(spark)
-    for step, arrived in _new_arrivals(measurements, finished_steps(spark, root)):
-        merge_step(latest_version(arrived, key), root, key, "ingest_ts", step)
+    for step, month, arrived in _new_arrivals(measurements, finished_steps(spark, root)):
+        merge_step(latest_version(arrived, key), root, key, "ingest_ts", step, period=int(month.replace("-", "")))
 
 
 def upsert_latest_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:

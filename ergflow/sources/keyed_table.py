@@ -1,8 +1,8 @@
-"""Parquet datasets with one row per key, partitioned by a hash of the key.
+"""Parquet datasets with one row per key, partitioned by a hash of the key or by the period in which the key came first.
 
 New rows are merged with those of the partitions that their keys fall into, and written aside. Then they replace these
 partitions by Spark's dynamic partition overwrite; the others keep their files. A marker after either part lets a
-stopped merge go on from there.
+stopped merge go on from there. The next merge writes over the rows set aside by the last one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def read_keyed_table(spark: SparkSession, root: str, schema: StructType | str) -
 
 
 def _place(spark: SparkSession, root: str, step: str) -> None:
-    write_partitioned(spark.read.parquet(f"{root}/_merged/{step}"), f"{root}/rows", [BUCKET], overwrite="dynamic", rebalance=True)
+    write_partitioned(spark.read.parquet(f"{root}/_merged"), f"{root}/rows", [BUCKET], overwrite="dynamic", rebalance=True)
     mark_done(spark, f"{root}/_placed", step)
 
 
@@ -38,21 +38,28 @@ def finished_steps(spark: SparkSession, root: str) -> set[str]:
     return placed
 
 
-def merge_step(incoming: DataFrame, root: str, key: str, order: str, step: int | str) -> None:
+def merge_step(incoming: DataFrame, root: str, key: str, order: str, step: int | str, period: int | None = None) -> None:
     """Merge rows into the table: of each ``key``, the row with the greatest ``order`` value stays.
 
-    A ``step`` that was merged before is left out. Large partitions are written by several tasks.
+    A ``step`` that was merged before is left out. With a ``period`` (a number from 16 on), keys not yet in the table go
+    to the partition of that number and stay there: a large step then rewrites only the periods whose keys it
+    replaces, not nearly the whole table. Large partitions are written by several tasks.
     """
     spark, step = incoming.sparkSession, str(step)
     if step in finished_steps(spark, root):
         return
-    incoming = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")).persist()
-    stored = read_existing(spark, [f"{root}/rows"], schema=incoming.schema)
-    rows = incoming
+    if period is not None and period < BUCKETS:
+        raise ValueError(f"period must be {BUCKETS} or more")
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)) if period is None else F.lit(period)
+    rows = incoming.withColumn(BUCKET, bucket.cast("int"))
+    stored = read_existing(spark, [f"{root}/rows"], schema=rows.schema)
     if stored is not None:
+        homes = stored.select(F.col(key).alias("_key"), F.col(BUCKET).alias("_home"))
+        placed = rows.join(homes, F.col(key).eqNullSafe(F.col("_key")), "left")
+        incoming = placed.withColumn(BUCKET, F.coalesce("_home", BUCKET)).drop("_key", "_home").persist()
         touched = [row[BUCKET] for row in incoming.select(BUCKET).distinct().collect()]
         rows = stored.where(F.col(BUCKET).isin(touched)).unionByName(incoming)
-    latest_version(rows, key, order).write.mode("overwrite").parquet(f"{root}/_merged/{step}")
+    latest_version(rows, key, order).write.mode("overwrite").parquet(f"{root}/_merged")
     incoming.unpersist()
     mark_done(spark, f"{root}/_ready", step)
     _place(spark, root, step)

@@ -174,3 +174,22 @@ def test_merge_finishes_a_replacement_that_was_stopped(spark, workdir, monkeypat
     merge_step(later, workdir, "k", "t", 1)
     got = {r.k: r.t for r in read_keyed_table(spark, workdir, "k long, t int").collect()}
     assert got == {k: 1 if k < 50 else 2 for k in range(150)}
+
+
+def test_monthly_merges_keep_the_files_of_other_months(spark, workdir):
+    def arrivals(month, keys):
+        return spark.createDataFrame([(k, month) for k in keys], "measurement_id long, day string").selectExpr(
+            "measurement_id", "CAST(day AS timestamp) AS ingest_ts")
+
+    def files():
+        return {os.path.join(top, f) for top, _, names in os.walk(f"{workdir}/rows") for f in names if f.endswith(".parquet")}
+
+    rows = arrivals("2020-01-05", range(50)).union(arrivals("2020-02-05", range(50, 100)))
+    measurement_jobs.upsert_by_arrival_month(spark, rows, workdir)
+    before = files()
+    rows = rows.union(arrivals("2020-03-05", [60, *range(100, 150)]))  # one correction, of a key that came in February
+    measurement_jobs.upsert_by_arrival_month(spark, rows, workdir)
+    assert {f.split("/")[-2] for f in before & files()} == {"key_bucket=202001"}
+    got = {r.measurement_id: r.ingest_ts.month for r in read_keyed_table(spark, workdir, rows.schema).collect()}
+    assert got == {k: 3 if k == 60 else k // 50 + 1 for k in range(150)}
+    assert spark.read.parquet(f"{workdir}/_merged").count() == 100  # only what the last merge wrote
