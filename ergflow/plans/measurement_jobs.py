@@ -215,32 +215,30 @@ def refresh_by_arrival_month(spark: SparkSession, measurements: DataFrame, outpu
     """Load measurements month by month of arrival, rewriting only touched date partitions.
 
     For each arrival month, in order, the month's new rows are prepared and join those already stored under
-    the same dates; every other date keeps its files and is not read. The joined rows are first
-    written aside, then put in place with dynamic partition overwrite. A marker after either
-    step lets a restarted run go on from there without adding rows twice. Later runs load what arrived since. Row ids
+    the same dates, which they replace by dynamic partition overwrite; every other date keeps its files and is not
+    read. Dates with very many rows get several files. A marker before and after each month shows a restarted run
+    whether one was stopped while it was put in place: its dates are then prepared again from all ``measurements`` that
+    had arrived, so these must still hold the earlier rows. Later runs load what arrived since. Row ids
     carry the number of the load, so they stay unique for about a thousand loads.
     """
     checkpoint_root(spark)
     root, target = output_path.rstrip("/"), dataset_path(output_path)
-    schema = prepare_measurements(measurements, keep_key=False).schema
-
-    def place(step: str) -> None:
-        write_prepared(spark.read.schema(schema).parquet(f"{root}/_joined/{step}"), output_path, overwrite="dynamic")
-        mark_done(spark, f"{root}/_progress", step)
-
     done = completed(spark, f"{root}/_progress")
-    for step in completed(spark, f"{root}/_ready") - done:  # stopped before it was in place
-        place(step)
-        done.add(step)
+    stopped = bool(completed(spark, f"{root}/_begun") - done)
     for step, _, arrived in _new_arrivals(measurements, done):
         rows = prepare_measurements(arrived, keep_key=False, id_batch=len(done))
-        if done:
-            dates = [r.date for r in rows.select("date").distinct().collect()]
+        dates = [r.date for r in rows.select("date").distinct().collect()]
+        if stopped:
+            so_far = measurements.where(F.col("ingest_ts") <= F.timestamp_micros(F.lit(int(step))))
+            rows = prepare_measurements(so_far, keep_key=False, id_batch=len(done)).where(F.col("date").isin(dates))
+        elif done:
             rows = rows.unionByName(_read_back(spark, target, rows).where(F.col("date").isin(dates)))
-        rows.write.mode("overwrite").parquet(f"{root}/_joined/{step}")
-        mark_done(spark, f"{root}/_ready", step)
-        place(step)
+        if dates or not done:
+            mark_done(spark, f"{root}/_begun", step)
+            write_prepared(rows, output_path, overwrite="dynamic", rebalance=True)
+        mark_done(spark, f"{root}/_progress", step)
         done.add(step)
+        stopped = False
     return target
 
 

@@ -193,3 +193,27 @@ def test_monthly_merges_keep_the_files_of_other_months(spark, workdir):
     got = {r.measurement_id: r.ingest_ts.month for r in read_keyed_table(spark, workdir, rows.schema).collect()}
     assert got == {k: 3 if k == 60 else k // 50 + 1 for k in range(150)}
     assert spark.read.parquet(f"{workdir}/_merged").count() == 100  # only what the last merge wrote
+
+
+def test_monthly_loads_write_their_rows_once_and_mend_a_stopped_replacement(spark, data_root, workdir, monkeypatch):
+    m, write, calls = _four_months(spark, data_root), measurement_jobs.write_prepared, []
+
+    def stop(rows, path, **options):
+        calls.append(path)
+        if len(calls) == 3:
+            touched = {str(r.date) for r in rows.select("date").distinct().collect()}
+            stored = [d for d in os.listdir(f"{path}/measurements_data/year=2020") if d.removeprefix("date=") in touched]
+            shutil.rmtree(f"{path}/measurements_data/year=2020/{stored[0]}")  # removed, and the new files not yet there
+            raise KeyboardInterrupt
+        write(rows, path, **options)
+
+    monkeypatch.setattr(measurement_jobs, "write_prepared", stop)
+    with pytest.raises(KeyboardInterrupt):
+        measurement_jobs.refresh_by_arrival_month(spark, m, workdir)
+    monkeypatch.undo()
+    got = spark.read.parquet(measurement_jobs.refresh_by_arrival_month(spark, m, workdir))
+    want = prepare_measurements(m, keep_key=False)
+    assert got.count() == want.count() == got.select("exercise_id").distinct().count() > 0
+    assert want.drop("exercise_id").exceptAll(got.select(want.columns).drop("exercise_id")).isEmpty()
+    folders = {os.path.relpath(top, workdir).split("/")[0] for top, _, names in os.walk(workdir) if any(f.endswith(".parquet") for f in names)}
+    assert folders == {"measurements_data"}
