@@ -63,7 +63,7 @@ def compact_dates(spark: SparkSession, path: str) -> DataFrame:
         dates = [r.date for r in spark.read.parquet(f"{root}/{run}/before").where("files > 1").select("date").collect()]
         if dates:
             rows = read_streamed_dates(spark, path).where(F.col("date").isin(dates)).drop(BATCH_COLUMN)
-            write_partitioned(rows, f"{root}/{run}/rows")
+            write_partitioned(rows, f"{root}/{run}/rows", rebalance=True)  # hot dates by several tasks
             _same_rows(spark, root, run, spark.read.parquet(f"{root}/{run}/rows").groupBy("date").agg(F.count(F.lit(1)).alias("found")))
             mark_done(spark, f"{root}/steps", f"aside-{run}")
             _place(spark, path, root, run)
