@@ -13,7 +13,8 @@ DATASET_NAME = "measurements_data"
 
 
 def cluster_by_keys(
-    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, files_per_partition: int = 1, rebalance: bool = False
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, files_per_partition: int = 1, rebalance: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Bring rows with equal partition keys into one task before a partitioned write.
 
@@ -26,13 +27,15 @@ def cluster_by_keys(
       hot dates get several files;
     * ``files_per_partition > 1``: every key spread over that many tasks and files
       with a deterministic salt.
+
+    ``tasks`` is by default the number of shuffle partitions, or of cores if there are more.
     """
     if rebalance:
         return df.hint("rebalance", *keys)
     # An explicit task count: adaptive execution would otherwise merge the small
     # shuffle partitions into a few tasks, each writing hundreds of directories.
-    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                df.sparkSession.sparkContext.defaultParallelism)
+    tasks = tasks or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                         df.sparkSession.sparkContext.defaultParallelism)
     if files_per_partition <= 1:
         return df.repartition(tasks, *keys)
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))

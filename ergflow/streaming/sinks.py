@@ -51,17 +51,24 @@ def partitioned_appender(
     keys: Sequence[str] = ("year", "date"),
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending ``transform(batch, batch_id)`` to a dataset
-    partitioned by ``keys`` and then by batch id, idempotently."""
+    partitioned by ``keys`` and then by batch id, idempotently.
+
+    The first batch creates the dataset directly. Every other one, and a first one that finds the folder there,
+    replaces its own partitions: Spark moves these one by one from a staging folder.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        (
-            cluster_by_keys(out, keys)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*keys, BATCH_COLUMN)
-            .parquet(output_path)
-        )
+        # Each task makes folders of its own, so a micro-batch gets two tasks a core, not one per shuffle partition.
+        tasks = 2 * batch.sparkSession.sparkContext.defaultParallelism
+        writer = cluster_by_keys(out, keys, tasks=tasks).write.partitionBy(*keys, BATCH_COLUMN)
+        if batch_id == 0:
+            try:
+                return writer.mode("errorifexists").parquet(output_path)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output_path)
 
     return write
 

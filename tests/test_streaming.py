@@ -47,6 +47,25 @@ def test_replayed_batch_is_not_duplicated(spark, data_root, workdir):
     assert read_stream_output(spark, workdir).count() == prepare_measurements(m).count()
 
 
+def test_micro_batches_take_tasks_by_cores(spark, workdir):
+    rows = spark.range(600).selectExpr("id", "2020 AS year", "date_add(date'2020-01-01', CAST(id % 20 AS int)) AS date")
+    out, sc, before = os.path.join(workdir, "new"), spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    write = partitioned_appender(out, lambda df, b: df)
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    sc.setJobGroup("appends", "appends")
+    try:
+        for batch_id in (0, 0, 1, 1):  # each is repeated once, as after a stop
+            write(rows, batch_id)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    counts = read_stream_output(spark, out).groupBy("id").count()
+    assert counts.count() == 600 and counts.where("count != 2").isEmpty()
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("appends") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 2 * sc.defaultParallelism
+
+
 def test_first_arrival_dedupe_across_restart(spark, data_root, workdir):
     m = read_measurements(spark, os.path.join(data_root, "sf0.001"))
     src, out, ckpt = (os.path.join(workdir, n) for n in ("src", "out", "ckpt"))
